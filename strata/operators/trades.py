@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import is_blank_ws, parse_iso_timestamp
@@ -98,3 +98,38 @@ def flatten_window(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *rest
     )
+
+
+def replay_stream_metrics(raw: DataFrame, delay_minutes: int = 10, duration: str = "5 minutes") -> DataFrame:
+    """What the gold stream emits when every landing file is one micro-batch, computed as one batch job.
+
+    Files are micro-batches in order of first arrival (ties by name). A micro-batch's watermark is the
+    greatest valid event time of all earlier micro-batches minus the delay; a valid row is dropped when its
+    event id was seen before or its window ends at or before that watermark. Windows whose end is not past
+    the final watermark stay unemitted. Used to backfill or audit the streaming gold table exactly.
+
+    The running maximum over files is a two-level scan: within each hour of arrival, then across hours, so
+    no single task orders every file.
+    """
+    tagged = tag_trades(raw)
+    valid = tagged.where(F.col("quality_reason").isNull()).drop("_raw_side", "quality_reason")
+    files = raw.groupBy("landing_file").agg(F.min("arrived_at").alias("_first_arrival")).join(
+        valid.groupBy("landing_file").agg(F.max("event_time").alias("_file_max")), "landing_file", "left"
+    ).withColumn("_hour", F.date_trunc("hour", "_first_arrival"))
+    order = Window.partitionBy("_hour").orderBy("_first_arrival", "landing_file")
+    files = files.withColumn(
+        "_prev_in_hour", F.max("_file_max").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    hours = files.groupBy("_hour").agg(F.max("_file_max").alias("_hour_max"))
+    hours = hours.withColumn(
+        "_prev_hours", F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)))
+    delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+    files = files.join(hours.select("_hour", "_prev_hours"), "_hour").select(
+        "landing_file", "_first_arrival", (F.greatest("_prev_in_hour", "_prev_hours") - delay).alias("_watermark"))
+    placed = valid.join(files, "landing_file")
+    order_cols = ["_first_arrival", "landing_file"] + [c for c in MESSAGE_FIELDS if c != "event_id"]
+    first = keep_first_per_key(placed, ["event_id"], [F.col(c) for c in order_cols])
+    on_time = first.where(
+        F.col("_watermark").isNull() | (F.window("event_time", duration).end > F.col("_watermark")))
+    final_watermark = valid.agg(F.max("event_time")).scalar() - delay
+    gold = window_metrics(on_time, duration)
+    return gold.where(F.col("window_end") <= final_watermark).select(*GOLD_FIELDS)

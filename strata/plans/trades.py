@@ -264,3 +264,54 @@ WITH c AS (SELECT symbol, count(*) AS rows FROM trade_events GROUP BY symbol),
 t AS (SELECT count(*) AS total FROM trade_events)
 SELECT symbol, rows, ((rows * 20000 + total) // (2 * total)) / 100.0 AS pct
 FROM c, t ORDER BY rows DESC, symbol ASC NULLS LAST LIMIT 10"""
+
+
+def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed five-minute windows as the watermarked gold stream emits them (one landing file per micro-batch).
+
+    Computed exactly as one batch job over the landed table; ``strata.streaming.trades.gold_stream`` is the
+    streaming job itself, which appends these rows to the gold table as the watermark passes them.
+    """
+    return trades.replay_stream_metrics(_raw(spark, data_dir))
+
+
+def cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trades rewritten so each file holds a contiguous range of (symbol, event_time)."""
+    from strata.operators.layout import cluster_by
+    from strata.session import run_dir
+
+    path = run_dir(spark, "trade_layout") + "/silver"
+    cluster_by(trade_silver_load(spark, data_dir), ["symbol", "event_time"], path)
+    return spark.read.parquet(path).select(*trades.SILVER_FIELDS)
+
+
+STREAM_WINDOW_METRICS_SQL = "WITH " + _TAGGED_TRADES + """,
+files AS (
+  SELECT landing_file, min(arrived_at) AS first_arrival FROM trade_events GROUP BY landing_file
+),
+fmax AS (SELECT landing_file, max(event_time) AS file_max FROM valid GROUP BY landing_file),
+wm AS (
+  SELECT f.landing_file, f.first_arrival,
+         max(m.file_max) OVER (ORDER BY f.first_arrival, f.landing_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 10 MINUTE AS watermark
+  FROM files f LEFT JOIN fmax m USING (landing_file)
+),
+placed AS (
+  SELECT v.*, wm.first_arrival, wm.watermark FROM valid v JOIN wm USING (landing_file)
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY wm.first_arrival, landing_file, event_ts NULLS FIRST,
+    trade_id NULLS FIRST, account_id NULLS FIRST, symbol NULLS FIRST, side_c NULLS FIRST, quantity NULLS FIRST,
+    price NULLS FIRST, currency NULLS FIRST, event_type NULLS FIRST) = 1
+),
+kept AS (
+  SELECT * FROM placed
+  WHERE watermark IS NULL OR time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE > watermark
+),
+windows AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+         time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end, symbol,
+         count(*) AS trade_count, sum(trade_value) AS gross_value,
+         sum(CASE WHEN side_c = 'BUY' THEN trade_value ELSE 0 END) AS buy_value,
+         sum(CASE WHEN side_c = 'SELL' THEN trade_value ELSE 0 END) AS sell_value
+  FROM kept GROUP BY 1, 2, 3
+)
+SELECT * FROM windows WHERE window_end <= (SELECT max(event_time) FROM valid) - INTERVAL 10 MINUTE"""

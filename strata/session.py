@@ -66,3 +66,25 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (needed by Pandas-backed stateful operators).
+
+    Clusters normally install the package on every node; when it is not importable there, a zip of it is
+    written below the shared root and added with ``addPyFile`` once per session.
+    """
+    flag = "spark.strata.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("install the strata package on the cluster nodes to run Python stateful operators")
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local, "strata"), "zip", os.path.dirname(pkg_dir), "strata")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")
