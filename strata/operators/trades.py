@@ -100,7 +100,8 @@ def flatten_window(df: DataFrame) -> DataFrame:
     )
 
 
-def replay_stream_metrics(raw: DataFrame, delay_minutes: int = 10, duration: str = "5 minutes") -> DataFrame:
+def replay_stream_metrics(raw: DataFrame, delay_minutes: int = 10, duration: str = "5 minutes",
+                          late_lag_batches: int = 0) -> DataFrame:
     """What the gold stream emits when every landing file is one micro-batch, computed as one batch job.
 
     Files are micro-batches in order of first arrival (ties by name). A micro-batch's watermark is the
@@ -108,8 +109,11 @@ def replay_stream_metrics(raw: DataFrame, delay_minutes: int = 10, duration: str
     event id was seen before or its window ends at or before that watermark. Windows whose end is not past
     the final watermark stay unemitted. Used to backfill or audit the streaming gold table exactly.
 
-    The running maximum over files is a two-level scan: within each hour of arrival, then across hours, so
-    no single task orders every file.
+    Spark's streaming engine filters late rows with the watermark of the previous micro-batch
+    (``late_lag_batches=1``); ``0`` applies each micro-batch's own watermark.
+
+    Files are numbered and the running maximum is taken in two levels (within each hour of arrival, then
+    across hours), so no single task orders every file.
     """
     tagged = tag_trades(raw)
     valid = tagged.where(F.col("quality_reason").isNull()).drop("_raw_side", "quality_reason")
@@ -117,14 +121,25 @@ def replay_stream_metrics(raw: DataFrame, delay_minutes: int = 10, duration: str
         valid.groupBy("landing_file").agg(F.max("event_time").alias("_file_max")), "landing_file", "left"
     ).withColumn("_hour", F.date_trunc("hour", "_first_arrival"))
     order = Window.partitionBy("_hour").orderBy("_first_arrival", "landing_file")
-    files = files.withColumn(
-        "_prev_in_hour", F.max("_file_max").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    hours = files.groupBy("_hour").agg(F.max("_file_max").alias("_hour_max"))
-    hours = hours.withColumn(
-        "_prev_hours", F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)))
+    files = files.withColumns({
+        "_pos": F.row_number().over(order),
+        "_prev_in_hour": F.max("_file_max").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+    })
+    hours = files.groupBy("_hour").agg(F.max("_file_max").alias("_hour_max"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(
+        "_hour",
+        F.max("_hour_max").over(before).alias("_prev_hours"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_files_before"),
+    )
     delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
-    files = files.join(hours.select("_hour", "_prev_hours"), "_hour").select(
-        "landing_file", "_first_arrival", (F.greatest("_prev_in_hour", "_prev_hours") - delay).alias("_watermark"))
+    files = files.join(hours, "_hour").select(
+        "landing_file", "_first_arrival", (F.col("_files_before") + F.col("_pos")).alias("_batch"),
+        (F.greatest("_prev_in_hour", "_prev_hours") - delay).alias("_watermark"),
+    )
+    if late_lag_batches:
+        earlier = files.select((F.col("_batch") + late_lag_batches).alias("_batch"), F.col("_watermark").alias("_late"))
+        files = files.join(earlier, "_batch", "left").drop("_watermark").withColumnRenamed("_late", "_watermark")
     placed = valid.join(files, "landing_file")
     order_cols = ["_first_arrival", "landing_file"] + [c for c in MESSAGE_FIELDS if c != "event_id"]
     first = keep_first_per_key(placed, ["event_id"], [F.col(c) for c in order_cols])

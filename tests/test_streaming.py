@@ -76,8 +76,9 @@ def test_gold_stream_matches_replay(spark, landed, tmp_path):
     root, raw = landed
     out, ck = str(tmp_path / "gold"), str(tmp_path / "ck")
     ST.gold_stream(spark, root, out, ck, max_files_per_trigger=1)
-    replay = TR.replay_stream_metrics(raw)
     got = spark.read.parquet(out).select(*TR.GOLD_FIELDS)
-    assert _sorted(got) == _sorted(replay)
-    # e5 (minute 2) arrives when the watermark is at minute 20 and is dropped; e7 and e8 stay unemitted
-    assert replay.agg(F.sum("trade_count")).first()[0] == 4
+    # the engine filters late rows with the previous micro-batch's watermark
+    assert _sorted(got) == _sorted(TR.replay_stream_metrics(raw, late_lag_batches=1))
+    # with each micro-batch's own watermark, e5 (minute 2, arriving when the watermark is at minute 20) is
+    # dropped; e7 and e8 stay unemitted either way
+    assert TR.replay_stream_metrics(raw).agg(F.sum("trade_count")).first()[0] == 4
