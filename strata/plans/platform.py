@@ -75,3 +75,19 @@ ORDER BY last_seen DESC, source_table_full_name ASC NULLS LAST, target_table_ful
 FLIGHTS_STATS_SQL = """
 SELECT count(*) AS num_events, count(DISTINCT icao24) AS distinct_aircraft, max(velocity) AS max_velocity
 FROM flight_states"""
+
+
+def flight_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the recorded flight polls through the ``flight_feed`` source into the flight table.
+
+    Run twice against one checkpoint: the second run finds no new poll and appends nothing.
+    """
+    from strata.session import run_dir
+    from strata.streaming import flights
+
+    base = run_dir(spark, "flight_feed")
+    for _ in range(2):
+        flights.ingest(spark, table_path(data_dir, "flight_states"), base + "/flights", base + "/checkpoint")
+    from strata.sources.feed import FIELDS
+
+    return spark.read.parquet(base + "/flights").select(*FIELDS, "_ingested_at")
