@@ -54,24 +54,29 @@ def check_dimension(dim: DataFrame) -> None:
 
 
 def apply_batches(spark: SparkSession, rows: DataFrame, dim_root: str, start: DataFrame | None = None,
-                  through: str | None = None, after: str | None = None) -> DataFrame:
+                  through: str | None = None, after: str | None = None, check: bool = True) -> DataFrame:
     """Apply batches in date order (optionally only those after ``after`` and up to ``through``).
 
-    The dimension is written after each batch and read back, which keeps every merge's plan small.
+    Batch rows are prepared once (one row per key and batch date) and written next to the dimension; each
+    batch then merges into the dimension, which is written after the batch and read back, keeping every
+    merge's plan small. The finished dimension is checked for one current version per key and no overlaps.
     """
-    dates_df = rows.select("batch_date").distinct()
+    prepared = D.prepare_batch(rows)
     if through is not None:
-        dates_df = dates_df.where(F.col("batch_date") <= F.lit(through).cast("date"))
+        prepared = prepared.where(F.col("batch_date") <= F.lit(through).cast("date"))
     if after is not None:
-        dates_df = dates_df.where(F.col("batch_date") > F.lit(after).cast("date"))
-    dates = sorted(r[0] for r in dates_df.collect())
+        prepared = prepared.where(F.col("batch_date") > F.lit(after).cast("date"))
+    prepared.write.mode("overwrite").partitionBy("batch_date").parquet(f"{dim_root}/_prepared")
+    prepared = spark.read.parquet(f"{dim_root}/_prepared")
+    dates = sorted(r[0] for r in prepared.select("batch_date").distinct().collect())
     dim = start if start is not None else D.empty_dimension(spark)
     for d in dates:
-        batch = D.prepare_batch(rows.where(F.col("batch_date") == F.lit(d)))
+        batch = prepared.where(F.col("batch_date") == F.lit(d))
         merged, _ = D.scd2_merge(dim, batch, d.isoformat())
         path = f"{dim_root}/batch_date={d.isoformat()}"
         merged.write.mode("overwrite").parquet(path)
         dim = spark.read.parquet(path)
+    if check:
         check_dimension(dim)
     return dim
 
