@@ -20,6 +20,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing with rows was ever written there."""
+    from pyspark.errors import AnalysisException
+
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite by path).
 
@@ -39,7 +51,7 @@ def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def clear_partitions(spark: SparkSession, path: str, schema_df: DataFrame, partition_col: str, values: DataFrame) -> None:
+def clear_partitions(spark: SparkSession, path: str, schema_df: DataFrame, partition_col: str, values: list) -> None:
     """Empty the listed partitions of a table: a static-partition ``INSERT OVERWRITE`` of zero rows.
 
     Dynamic overwrite cannot empty a partition (no rows means nothing is replaced), so each emptied
@@ -47,18 +59,24 @@ def clear_partitions(spark: SparkSession, path: str, schema_df: DataFrame, parti
     """
     name = f"strata_clear_{uuid.uuid4().hex[:10]}"
     cols = [c for c in schema_df.columns if c != partition_col]
+    typed_nulls = ", ".join(
+        f"CAST(NULL AS {schema_df.schema[c].dataType.simpleString()}) AS `{c}`" for c in cols)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_df.schema.fields)
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
     try:
         ptype = schema_df.schema[partition_col].dataType.simpleString()
-        for row in values.distinct().toLocalIterator():
-            v = row[0]
+        for v in sorted(set(values), key=str):
             if v is None:
                 continue
-            select_cols = ", ".join(f"`{c}`" for c in cols)
+            if ptype in ("date", "timestamp"):
+                literal = f"{ptype.upper()} '{v}'"
+            elif ptype in ("int", "bigint", "smallint", "tinyint"):
+                literal = str(int(v))
+            else:
+                literal = "'" + str(v).replace("'", "''") + "'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = CAST('{v}' AS {ptype})) "
-                f"SELECT {select_cols} FROM {name} WHERE false"
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = {literal}) "
+                f"SELECT {typed_nulls} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -77,10 +95,10 @@ def replace_rows_by_key(
     Only partitions that hold an old or a new version of a batch key are rewritten; a partition left
     without rows is cleared. Running the same batch again leaves the table unchanged.
     """
-    if not path_exists(spark, target_path):
+    current = read_parquet_if_any(spark, target_path)
+    if current is None:
         write_partitions(batch, target_path, [partition_col])
         return spark.read.parquet(target_path)
-    current = spark.read.parquet(target_path)
     keys = batch.select(key)
     old_parts = current.join(keys, key, "left_semi").select(partition_col)
     affected = old_parts.unionByName(batch.select(partition_col)).distinct()
@@ -88,10 +106,13 @@ def replace_rows_by_key(
     new_content = kept.unionByName(batch.select(*current.columns))
     write_partitions(new_content, staging_path, [partition_col])
     staged = spark.read.parquet(staging_path)
+    # partition values touched by one batch are few (its dates); they are listed before the target changes
+    touched = {r[0] for r in affected.collect()}
+    refilled = {r[0] for r in staged.select(partition_col).distinct().collect()}
     write_partitions(staged, target_path, [partition_col])
-    emptied = affected.join(staged.select(partition_col).distinct(), partition_col, "left_anti")
-    if emptied.limit(1).count() > 0:
-        clear_partitions(spark, target_path, current, partition_col, emptied)
+    emptied = [v for v in touched if v not in refilled]
+    if emptied:
+        clear_partitions(spark, target_path, staged, partition_col, emptied)
     return spark.read.parquet(target_path)
 
 

@@ -66,10 +66,14 @@ def apply_batches(spark: SparkSession, rows: DataFrame, dim_root: str, start: Da
         prepared = prepared.where(F.col("batch_date") <= F.lit(through).cast("date"))
     if after is not None:
         prepared = prepared.where(F.col("batch_date") > F.lit(after).cast("date"))
-    prepared.write.mode("overwrite").partitionBy("batch_date").parquet(f"{dim_root}/_prepared")
-    prepared = spark.read.parquet(f"{dim_root}/_prepared")
-    dates = sorted(r[0] for r in prepared.select("batch_date").distinct().collect())
     dim = start if start is not None else D.empty_dimension(spark)
+    dates = sorted(r[0] for r in rows.select("batch_date").distinct().collect()
+                   if (through is None or r[0].isoformat() <= through) and (after is None or r[0].isoformat() > after))
+    if not dates:
+        return dim
+    stage = f"{dim_root}/_prepared/{dates[0].isoformat()}"
+    prepared.write.mode("overwrite").partitionBy("batch_date").parquet(stage)
+    prepared = spark.read.parquet(stage)
     for d in dates:
         batch = prepared.where(F.col("batch_date") == F.lit(d))
         merged, _ = D.scd2_merge(dim, batch, d.isoformat())

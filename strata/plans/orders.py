@@ -62,8 +62,7 @@ def replace_bronze_date(spark: SparkSession, bronze_path: str, load_date: str, c
     rows = corrected.where(F.col("load_date") == F.lit(load_date).cast("date"))
     if rows.limit(1).count() == 0:
         current = spark.read.parquet(bronze_path)
-        dates = current.sparkSession.range(1).select(F.lit(load_date).cast("date").alias(BRONZE_PARTITION))
-        clear_partitions(spark, bronze_path, current, BRONZE_PARTITION, dates)
+        clear_partitions(spark, bronze_path, current, BRONZE_PARTITION, [load_date])
     else:
         load_bronze_batch(rows, bronze_path)
     return spark.read.parquet(bronze_path).select(*O.BRONZE_COLUMNS)
@@ -113,9 +112,22 @@ def to_quarantine(rejected: DataFrame, run_id: str, quarantined_at: Column | Non
 
 
 def replace_quarantine_batch(landed_rows: DataFrame, quarantine_path: str, run_id: str | None = None) -> None:
-    """Store the rejected rows of the given load dates, replacing those dates' earlier quarantine rows."""
+    """Store the rejected rows of the given load dates, replacing those dates' earlier quarantine rows.
+
+    A date that now has no rejected row is emptied, so a rerun never leaves stale rows behind.
+    """
+    from strata.operators.tables import clear_partitions, read_parquet_if_any
+
+    spark = landed_rows.sparkSession
     _, rejected = passing_and_rejected(landed_rows)
     write_partitions(to_quarantine(rejected, run_id or uuid.uuid4().hex[:12]), quarantine_path, ["_load_date"])
+    current = read_parquet_if_any(spark, quarantine_path)
+    if current is not None:
+        dates = landed_rows.select(F.col("load_date").alias("_load_date")).distinct()
+        emptied = dates.join(rejected.select(F.col("load_date").alias("_load_date")).distinct(), "_load_date", "left_anti")
+        values = [r[0] for r in emptied.collect()]
+        if values:
+            clear_partitions(spark, quarantine_path, current, "_load_date", values)
 
 
 def silver_rows(landed_rows: DataFrame) -> DataFrame:
