@@ -82,3 +82,19 @@ def test_gold_stream_matches_replay(spark, landed, tmp_path):
     # with each micro-batch's own watermark, e5 (minute 2, arriving when the watermark is at minute 20) is
     # dropped; e7 and e8 stay unemitted either way
     assert TR.replay_stream_metrics(raw).agg(F.sum("trade_count")).first()[0] == 4
+
+
+def test_three_stage_run_matches_batch_jobs(spark, landed, tmp_path):
+    root, raw = landed
+    base = str(tmp_path / "run")
+    ST.run_trade_stream(spark, root, base)
+    ST.run_trade_stream(spark, root, base)  # a rerun adds nothing
+    silver = spark.read.parquet(f"{base}/silver").drop("_processed_at")
+    assert _sorted(silver.select(*[c for c in TR.SILVER_FIELDS if c != "_processed_at"])) == \
+        _sorted(TR.silver_trades(raw).drop("_processed_at"))
+    assert _sorted(spark.read.parquet(f"{base}/errors")) == _sorted(TR.trade_errors(raw))
+    gold = spark.read.parquet(f"{base}/gold").select(*TR.GOLD_FIELDS)
+    final = TR.valid_trades(raw).agg(F.max("event_time")).first()[0]
+    closed = TR.window_metrics(TR.silver_trades(raw)).where(
+        F.col("window_end") <= F.lit(final) - F.expr("INTERVAL 10 MINUTES"))
+    assert _sorted(gold) == _sorted(closed.select(*TR.GOLD_FIELDS))
