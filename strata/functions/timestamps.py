@@ -10,9 +10,7 @@ _ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?)?(Z|[+-]\d{2}
 _ISO_TIME_REQUIRED = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 
-def _group(s: Column, pattern: str, idx: int, default: str) -> Column:
-    g = F.regexp_extract(s, pattern, idx)
-    return F.when(g == "", F.lit(default)).otherwise(g)
+_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_iso_timestamp(col: Column | str, require_time: bool = False) -> Column:
@@ -21,16 +19,18 @@ def parse_iso_timestamp(col: Column | str, require_time: bool = False) -> Column
     Accepts ``YYYY-MM-DD`` (unless ``require_time``), then 'T' or a space and ``HH:MM[:SS[.fraction]]``, then an
     optional ``Z`` or ``+-HH:MM``. Text without an offset is UTC whatever the session zone is. Impossible
     calendar values (month 13, 30 February, hour 25) give NULL. Fractions beyond microseconds are truncated.
+
+    The text is validated by one pattern, completed to ``date time+zone`` with plain string functions and
+    cast, so each row costs three regular-expression evaluations.
     """
     s = F.col(col) if isinstance(col, str) else col
     pattern = _ISO_TIME_REQUIRED if require_time else _ISO
-    ok = s.rlike(pattern)
-    normalized = F.concat(
-        F.regexp_extract(s, pattern, 1),
-        F.lit(" "),
-        _group(s, pattern, 2, "00:00"),
-        _group(s, pattern, 3, ":00"),
-        F.regexp_extract(s, pattern, 4),
-        _group(s, pattern, 5, "Z"),
-    )
-    return F.when(ok, normalized.try_cast("timestamp")).otherwise(F.lit(None).cast("timestamp"))
+    zone = F.regexp_extract(s, _ZONE, 1)
+    core = F.regexp_replace(s, _ZONE, "")
+    n = F.length(core)
+    completed = F.when(n == 10, F.concat(core, F.lit(" 00:00:00"))) \
+        .when(n == 16, F.concat(core, F.lit(":00"))) \
+        .otherwise(core)
+    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
+    parsed = F.concat(completed, offset).try_cast("timestamp")
+    return F.when(s.rlike(pattern), parsed).otherwise(F.lit(None).cast("timestamp"))
