@@ -14,6 +14,7 @@ from strata.functions import change_hash as _change_hash
 from strata.operators import dimensions as D
 from strata.operators import facts as FX
 from strata.operators import merge as M
+from strata.operators import orders as O
 from strata.operators import snapshots as S
 from strata.operators.joins import join_as_of as _join_as_of
 from strata.operators.joins import missing_current
@@ -254,10 +255,7 @@ def upserted_fact(landed_rows: DataFrame, dim: DataFrame) -> DataFrame:
     Each order's first passing load date fixes order_date_key, customer_id, customer_key and unit_price;
     its latest passing load date supplies is_cancelled, quantity, line_amount and _loaded_at.
     """
-    from strata.operators import orders as O
-    from strata.operators.quality import split_by_quality
-
-    passing, _ = split_by_quality(O.dedupe_latest(landed_rows), O.ORDER_RULES)
+    passing, _ = order_jobs.passing_and_rejected(landed_rows)
     conformed = O.conform_orders(passing)
     shaped = _join_as_of(conformed, dim.select("customer_id", "valid_from", "valid_to", "customer_key"),
                          "customer_id", "order_date", ["customer_key"])

@@ -17,7 +17,13 @@ from strata.operators import orders as O
 from strata.operators.profile import share_profile
 from strata.operators.quality import quality_report as _quality_report
 from strata.operators.quality import split_by_quality, tag_rejects
-from strata.operators.tables import non_zero, replace_rows_by_key, write_partitions
+from strata.operators.tables import (
+    clear_partitions,
+    non_zero,
+    read_parquet_if_any,
+    replace_rows_by_key,
+    write_partitions,
+)
 from strata.plans.duck import iso_timestamp as _iso
 from strata.session import ensure_utc, read_table, run_dir
 
@@ -57,8 +63,6 @@ def replace_bronze_date(spark: SparkSession, bronze_path: str, load_date: str, c
 
     An empty corrected batch empties the date.
     """
-    from strata.operators.tables import clear_partitions
-
     rows = corrected.where(F.col("load_date") == F.lit(load_date).cast("date"))
     if rows.limit(1).count() == 0:
         current = spark.read.parquet(bronze_path)
@@ -116,8 +120,6 @@ def replace_quarantine_batch(landed_rows: DataFrame, quarantine_path: str, run_i
 
     A date that now has no rejected row is emptied, so a rerun never leaves stale rows behind.
     """
-    from strata.operators.tables import clear_partitions, read_parquet_if_any
-
     spark = landed_rows.sparkSession
     _, rejected = passing_and_rejected(landed_rows)
     write_partitions(to_quarantine(rejected, run_id or uuid.uuid4().hex[:12]), quarantine_path, ["_load_date"])

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import platform as PL
-from strata.session import ensure_utc, read_table, table_path
+from strata.session import ensure_utc, read_table, run_dir, table_path
+from strata.sources.feed import FIELDS
+from strata.streaming import flights
 
 TODAY_USAGE = "2024-04-01"
 TODAY_ACCESS = "2024-03-31"
@@ -82,12 +84,7 @@ def flight_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Run twice against one checkpoint: the second run finds no new poll and appends nothing.
     """
-    from strata.session import run_dir
-    from strata.streaming import flights
-
     base = run_dir(spark, "flight_feed")
     for _ in range(2):
         flights.ingest(spark, table_path(data_dir, "flight_states"), base + "/flights", base + "/checkpoint")
-    from strata.sources.feed import FIELDS
-
     return spark.read.parquet(base + "/flights").select(*FIELDS, "_ingested_at")
