@@ -310,3 +310,14 @@ SELECT b.load_date, b.n AS bronze_rows, b.n - d.n AS superseded_rows, coalesce(p
 FROM (SELECT load_date, count(*) AS n FROM landed_orders GROUP BY 1) b
 JOIN (SELECT load_date, count(*) AS n FROM deduped GROUP BY 1) d USING (load_date)
 LEFT JOIN (SELECT load_date, count(*) AS n FROM passing GROUP BY 1) p USING (load_date)"""
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected deduplicated order rows per load date and reject reason, for the data-quality dashboard."""
+    _, rejected = passing_and_rejected(landed(spark, data_dir))
+    return rejected.groupBy("load_date", "_reject_reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+QUARANTINE_SUMMARY_SQL = "WITH " + _DEDUPED + f""",
+reasoned AS (SELECT load_date, {_REASON} AS _reject_reason FROM checked)
+SELECT load_date, _reject_reason, count(*) AS rows FROM reasoned WHERE _reject_reason IS NOT NULL GROUP BY 1, 2"""

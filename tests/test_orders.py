@@ -18,6 +18,7 @@ CASES = [
     (P.order_silver_load, P.ORDER_SILVER_SQL, False, ("_processed_at",)),
     (P.count_by, P.COUNT_BY_SQL, False, ()),
     (P.order_load_reconcile, P.ORDER_LOAD_RECONCILE_SQL, False, ()),
+    (P.quarantine_summary, P.QUARANTINE_SUMMARY_SQL, False, ()),
 ]
 
 
