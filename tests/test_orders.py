@@ -19,6 +19,7 @@ CASES = [
     (P.count_by, P.COUNT_BY_SQL, False, ()),
     (P.order_load_reconcile, P.ORDER_LOAD_RECONCILE_SQL, False, ()),
     (P.quarantine_summary, P.QUARANTINE_SUMMARY_SQL, False, ()),
+    (P.late_arriving_orders, P.LATE_ARRIVING_ORDERS_SQL, False, ()),
 ]
 
 
