@@ -323,11 +323,11 @@ reasoned AS (SELECT load_date, {_REASON} AS _reject_reason FROM checked)
 SELECT load_date, _reject_reason, count(*) AS rows FROM reasoned WHERE _reject_reason IS NOT NULL GROUP BY 1, 2"""
 
 
-def late_arriving_orders(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
+def late_arriving_orders(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
     """Silver orders that first landed at least ``min_days`` after their own order date.
 
-    Late orders are filed under their own order date in silver; this report lists them with the date they
-    first passed validation and how many days late that was.
+    Orders normally land one or two days after they are placed. Late ones are filed under their own order
+    date in silver; this report lists them with the date they first passed validation and the days late.
     """
     passing, _ = passing_and_rejected(landed(spark, data_dir))
     first_load = passing.groupBy(F.trim("order_id").alias("order_id")).agg(F.min("load_date").alias("first_load_date"))
@@ -343,4 +343,4 @@ first_load AS (SELECT trim(order_id, ' ') AS order_id, min(load_date) AS first_l
 SELECT s.order_id, s.order_date, f.first_load_date, CAST(f.first_load_date - s.order_date AS INTEGER) AS days_late,
        s.status
 FROM silver s JOIN first_load f USING (order_id)
-WHERE f.first_load_date - s.order_date >= 2"""
+WHERE f.first_load_date - s.order_date >= 3"""
