@@ -1,4 +1,4 @@
-"""Table profiles: row share per value, layer counts and file statistics."""
+"""Table profiles: row count and share of all rows per value."""
 
 from __future__ import annotations
 
