@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Applications whose Python workers can import this package.
+_shipped: set[str] = set()
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "strata") -> SparkSession:
     """Local session with the settings the jobs assume (UTC, AQE on, UI off)."""
@@ -35,10 +40,12 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate and output tables below it, so executors on any host can read them and
-    lineage can be cut by reading a written table back.
+    lineage can be cut by reading a written table back. A session with a local master may leave it unset and gets
+    a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, NFS)")
@@ -56,6 +63,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table stored as ``<data_dir>/<name>.parquet``."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -68,23 +76,30 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.parquet(path)
 
 
+def _package_found(batches):
+    import importlib.util
+
+    import pyarrow as pa
+
+    for _ in batches:
+        yield pa.RecordBatch.from_pydict({"found": [importlib.util.find_spec("strata") is not None]})
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (needed by Pandas-backed stateful operators).
+    """Make this package importable in Python workers, for operators that run Python on the executors.
 
-    Clusters normally install the package on every node; when it is not importable there, a zip of it is
-    written below the shared root and added with ``addPyFile`` once per session.
+    Clusters normally install the package on every node, and then this does nothing. Otherwise Spark sends the
+    workers a zip of it, once per application.
     """
-    flag = "spark.strata.shipped"
-    if spark.conf.get(flag, "false") == "true":
+    application = spark.sparkContext.applicationId
+    if application in _shipped:
         return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("install the strata package on the cluster nodes to run Python stateful operators")
-    os.makedirs(local, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local, "strata"), "zip", os.path.dirname(pkg_dir), "strata")
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(flag, "true")
+    probe = _package_found
+    probe.__module__ = "__main__"  # sent by value, as the package may be missing there
+    if not spark.range(1).mapInArrow(probe, "found boolean").first()["found"]:
+        folder = os.path.dirname(os.path.abspath(__file__))
+        archive = shutil.make_archive(
+            os.path.join(tempfile.mkdtemp(prefix="strata-package-"), "strata"), "zip", os.path.dirname(folder), "strata"
+        )
+        spark.sparkContext.addPyFile(archive)
+    _shipped.add(application)
