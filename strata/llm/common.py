@@ -42,6 +42,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Name of the added column by which rows of documents are found again.
+ROW_HASH = "hash_of_id_and_text"
+
+
+def row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def one_row_per_hash(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One whole row of ``documents`` for each ``row_hash`` in ``chosen(row_hash, rows_alike)``, with ``ROW_HASH``.
+
+    ``rows_alike`` tells how many rows share the hash; only where there are several are rows compared.
+    """
+    rows = documents.withColumn(ROW_HASH, row_hash())
+    chosen = chosen.select(F.col("row_hash").alias(ROW_HASH), "rows_alike")
+    once = rows.join(chosen.where("rows_alike = 1"), ROW_HASH, "left_semi")
+    again = rows.join(chosen.where("rows_alike > 1"), ROW_HASH, "left_semi").dropDuplicates([ROW_HASH])
+    return once.unionByName(again)
+
+
 def sorted_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Runs of rows with equal ``key`` out of batches sorted by it; a run may span batches."""
     held: list[pa.RecordBatch] = []

@@ -18,7 +18,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import bytes_column, connected_components, linked_groups, sorted_runs, words_of, written
+from strata.llm.common import (
+    ROW_HASH,
+    bytes_column,
+    connected_components,
+    linked_groups,
+    one_row_per_hash,
+    row_hash,
+    sorted_runs,
+    words_of,
+    written,
+)
 from strata.session import read_table, ship_package
 
 WIDTH = 5
@@ -226,7 +236,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, recall: float = 0.9
     ``recall`` is the chance that the trees bring a pair at the threshold together; groups have many such pairs.
     """
     ship_package(documents.sparkSession)
-    rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
+    rows = documents.select("doc_id", "text", row_hash().alias("row_hash"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     sketched = written(
         rows.mapInArrow(_sketch, f"doc_id {kind}, row_hash long, n_shingles long, set_id binary, sketch binary"),
@@ -288,14 +298,8 @@ def deduplicated(documents: DataFrame, percent: int = 85, recall: float = 0.999)
     Rows without words all stay, but exact repeats of a row with the same id and text leave one row.
     """
     found = near_duplicates(documents, percent, recall).where("kept")
-    chosen = found.groupBy("row_hash").agg(F.count("*").alias("rows_alike"))
-    chosen = written(chosen, "near-duplicate-kept")
-    name = "row_hash_of_kept"
-    rows = documents.withColumn(name, F.xxhash64("doc_id", "text"))
-    chosen = chosen.withColumnRenamed("row_hash", name)
-    once = rows.join(chosen.where("rows_alike = 1").select(name), name, "left_semi")
-    again = rows.join(chosen.where("rows_alike > 1").select(name), name, "left_semi").dropDuplicates([name])
-    return once.unionByName(again).drop(name)
+    chosen = written(found.groupBy("row_hash").agg(F.count("*").alias("rows_alike")), "near-duplicate-kept")
+    return one_row_per_hash(documents, chosen).drop(ROW_HASH)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
