@@ -127,4 +127,5 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
         if state == before:
             break
         before = state
-    return pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    found = pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    return found.unionByName(pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
