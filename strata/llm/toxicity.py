@@ -38,6 +38,7 @@ IDENTITY_TERMS = (
 #: Labelled documents that the classifier is fitted on, at most.
 SAMPLE = 10_000
 PREFIXES = (4, 5, 6)
+HASH_BITS = 24
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -47,9 +48,9 @@ def distinct_words(text: bytes | None) -> set[bytes]:
 
 
 def word_features(word: bytes) -> list[int]:
-    """32-bit hashes of a word and of its beginnings."""
+    """Hashes of a word and of its beginnings, of ``HASH_BITS`` bits each."""
     parts = [word + b"$", *(word[:n] for n in PREFIXES if len(word) >= n)]
-    return [xxhash.xxh32_intdigest(part) for part in parts]
+    return [xxhash.xxh32_intdigest(part) >> (32 - HASH_BITS) for part in parts]
 
 
 def _features(words: Iterable[bytes]) -> set[int]:
@@ -148,30 +149,37 @@ def fit(
     labels = np.array([label for label, _, _ in examples], dtype=np.float64)
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel({}, 0.0 if not len(labels) else (6.0 if labels[0] else -6.0))
-    all_rows = np.repeat(np.arange(len(examples)), [len(x) for _, x, _ in examples])
-    all_names, all_columns = np.unique(np.concatenate([x for _, x, _ in examples]), return_inverse=True)
-    seen = np.bincount(all_columns, minlength=len(all_names))
+    # Counts per hash and class, example by example, so that only the chosen features are held for all examples.
+    seen = np.zeros(1 << HASH_BITS, dtype=np.int32)
+    positive = np.zeros(1 << HASH_BITS, dtype=np.int32)
+    for label, own, _ in examples:
+        seen[own] += 1
+        if label:
+            positive[own] += 1
     rate = labels.mean()
-    contrast = np.bincount(all_columns, labels[all_rows], len(all_names)) - seen * rate
-    contrast = np.where(seen < 3, 0, np.abs(contrast) / np.sqrt(seen * rate * (1 - rate) + 1))
-    chosen = np.sort(np.argsort(-contrast, kind="stable")[:features])
+    common = np.flatnonzero(seen >= 3)
+    seen, positive = seen[common], positive[common]
+    contrast = np.abs(positive - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
+    names = np.sort(common[np.argsort(-contrast, kind="stable")[:features]])
+    chosen = np.zeros(1 << HASH_BITS, dtype=bool)
+    chosen[names] = True
+    held = [own[chosen[own]] for _, own, _ in examples]
+    changes: list[tuple[int, int, float]] = []
+    for n, (_, own, copy) in enumerate(e for e in examples if len(e[2])):
+        for ids, sign in ((np.setdiff1d(copy, own), 1.0), (np.setdiff1d(own, copy), -1.0)):
+            changes += [(n, int(f), sign) for f in ids[chosen[ids]]]
     weights, bias = np.zeros(0), 0.0
     for penalty in (sparsity, sparsity / 100):
-        names = all_names[chosen]
-        place = np.full(len(all_names), -1)
-        place[chosen] = np.arange(len(chosen))
-        known = place[all_columns] >= 0
-        changes: list[tuple[int, int, float]] = []
-        for n, (_, own, copy) in enumerate(e for e in examples if len(e[2])):
-            for ids, sign in ((np.setdiff1d(copy, own), 1.0), (np.setdiff1d(own, copy), -1.0)):
-                at = np.flatnonzero(np.isin(names, ids))
-                changes += [(n, int(k), sign) for k in at]
-        copies, changed, signs = (np.array(c) for c in zip(*changes)) if changes else (np.zeros(0, int),) * 3
-        weights, bias = _descend(
-            labels, all_rows[known], place[all_columns[known]], len(chosen), copies, changed, signs, fairness, penalty, rounds
-        )
-        chosen, weights = chosen[weights != 0], weights[weights != 0]
-    return ToxicityModel({int(k): float(w) for k, w in zip(all_names[chosen], weights)}, float(bias))
+        chosen[:] = False
+        chosen[names] = True
+        own = [ids[chosen[ids]] for ids in held]
+        rows = np.repeat(np.arange(len(own)), [len(ids) for ids in own])
+        columns = np.searchsorted(names, np.concatenate(own))
+        left = [(n, np.searchsorted(names, f), sign) for n, f, sign in changes if chosen[f]]
+        copies, changed, signs = (np.array(c) for c in zip(*left)) if left else (np.zeros(0, int),) * 3
+        weights, bias = _descend(labels, rows, columns, len(names), copies, changed, signs, fairness, penalty, rounds)
+        names, weights = names[weights != 0], weights[weights != 0]
+    return ToxicityModel({int(name): float(weight) for name, weight in zip(names, weights)}, float(bias))
 
 
 def train(
