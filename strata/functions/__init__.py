@@ -7,7 +7,6 @@ from strata.functions.text import (
     is_decimal_text,
     is_int_text,
     mask_email,
-    trim_spaces,
 )
 from strata.functions.timestamps import parse_iso_timestamp
 
@@ -20,5 +19,4 @@ __all__ = [
     "parse_iso_timestamp",
     "split_csv_line",
     "surrogate_key",
-    "trim_spaces",
 ]

@@ -10,11 +10,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def trim_spaces(col: Column | str) -> Column:
-    """Remove leading and trailing spaces (U+0020 only; tabs are kept, as Spark's ``trim`` does)."""
-    return F.trim(_c(col))
-
-
 def is_blank_ws(col: Column | str) -> Column:
     """True when the text is NULL or holds nothing but white space (spaces, tabs, line breaks)."""
     c = _c(col)
@@ -23,18 +18,18 @@ def is_blank_ws(col: Column | str) -> Column:
 
 def is_int_text(col: Column | str) -> Column:
     """Whole text is an optional '-' followed by ASCII digits."""
-    return _c(col).rlike(r"^-?[0-9]+$")
+    return _c(col).rlike(r"^-?[0-9]+\z")
 
 
 def is_decimal_text(col: Column | str) -> Column:
     """Whole text is an optional '-', ASCII digits, and optionally '.' and more digits."""
-    return _c(col).rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    return _c(col).rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
 
 
 def is_non_positive_int_text(col: Column | str) -> Column:
     """Text (trimmed of spaces) is an integer whose value is <= 0; exact for any number of digits."""
     t = F.trim(_c(col))
-    return t.rlike(r"^-[0-9]+$") | t.rlike(r"^0+$")
+    return t.rlike(r"^-[0-9]+\z") | t.rlike(r"^0+\z")
 
 
 def mask_email(col: Column | str, reader_groups: list[str] | None = None, unmasked_group: str = "pii-readers") -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # date, optional ('T' or space) HH:MM[:SS[.fraction]], optional Z or +-HH:MM
-_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
-_ISO_TIME_REQUIRED = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
+_ISO_TIME_REQUIRED = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
-_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_timestamp(col: Column | str, require_time: bool = False) -> Column:

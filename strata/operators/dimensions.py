@@ -76,8 +76,11 @@ def scd2_merge(dimension: DataFrame, batch: DataFrame, effective_date: str) -> t
     new: open a version. changed (hash differs): close the open version at the effective date and open a
     new one; a change on the day the open version started replaces it instead of leaving an empty version.
     unchanged: overwrite full_name and email on the open version. absent: untouched. Re-applying a batch
-    changes nothing.
+    changes nothing, and neither does one dated before the latest version.
     """
+    latest = dimension.agg(F.max("valid_from")).first()[0]
+    if latest is not None and latest.isoformat() > effective_date:
+        batch = batch.limit(0)
     eff = F.lit(effective_date).cast("date")
     open_rows = dimension.where(F.col("is_current")).alias("o")
     closed_rows = dimension.where(~F.col("is_current"))

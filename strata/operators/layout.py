@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.platform import file_stats
+from strata.session import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -32,11 +33,10 @@ def cluster_by(df: DataFrame, cols: Sequence[str], path: str, target_bytes: int
     """Range-partition rows by ``cols`` and sort each file by them, so file statistics skip well.
 
     The range boundaries come from Spark's sampling of the data, so the layout does not depend on how the
-    input happened to be partitioned.
+    input happened to be partitioned. The rows are written once beside ``path`` first, and the number of files
+    follows from their size.
     """
-    try:
-        n = files_needed(df, target_bytes)
-    except Exception:
-        n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    rows = materialize(df, f"{path.rstrip('/')}-unclustered", mode="errorifexists")
+    n = files_needed(rows, target_bytes)
     keys = [F.col(c).asc_nulls_last() for c in cols]
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
+    rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)

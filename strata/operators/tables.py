@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing with rows was ever written there."""
-    from pyspark.errors import AnalysisException
-
     if not path_exists(spark, path):
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None  # the folder holds no file yet
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -47,10 +48,6 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
     )
 
 
-def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
 def clear_partitions(spark: SparkSession, path: str, schema_df: DataFrame, partition_col: str, values: list) -> None:
     """Empty the listed partitions of a table: a static-partition ``INSERT OVERWRITE`` of zero rows.
 
@@ -104,6 +101,7 @@ def replace_rows_by_key(
     affected = old_parts.unionByName(batch.select(partition_col)).distinct()
     kept = current.join(affected, partition_col, "left_semi").join(keys, key, "left_anti")
     new_content = kept.unionByName(batch.select(*current.columns))
+    staging_path = f"{staging_path}/{uuid.uuid4().hex}"  # a rerun must not find what an earlier run staged
     write_partitions(new_content, staging_path, [partition_col])
     staged = spark.read.parquet(staging_path)
     # partition values touched by one batch are few (its dates); they are listed before the target changes

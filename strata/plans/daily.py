@@ -60,7 +60,7 @@ def run_date(spark: SparkSession, base: str, landed: DataFrame, batches: DataFra
 
 def _applied_dates(spark: SparkSession, base: str, batches: DataFrame, through: str) -> list:
     dates = batches.where(F.col("batch_date") <= F.lit(through).cast("date")).select("batch_date").distinct()
-    return sorted(r[0] for r in dates.collect() if path_exists(spark, f"{base}/dimension/batch_date={r[0]}"))
+    return sorted(r[0] for r in dates.collect() if path_exists(spark, f"{base}/dimension/batch_date={r[0]}/_SUCCESS"))
 
 
 def _last_applied(spark: SparkSession, base: str, batches: DataFrame, through: str) -> str | None:

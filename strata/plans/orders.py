@@ -139,8 +139,15 @@ def silver_rows(landed_rows: DataFrame) -> DataFrame:
 
 
 def upsert_silver_batch(spark: SparkSession, landed_rows: DataFrame, silver_path: str, staging_path: str) -> DataFrame:
-    """Upsert one load date into silver, rewriting only partitions holding old or new versions."""
+    """Upsert one load date into silver, rewriting only partitions holding old or new versions.
+
+    An order that a later load date has changed since keeps that version, so any date may be run again.
+    """
     batch = silver_rows(landed_rows)
+    stored = read_parquet_if_any(spark, silver_path)
+    if stored is not None:
+        later = stored.select("order_id", F.col("_load_date").alias("_stored"))
+        batch = batch.join(later, "order_id", "left").where("_stored IS NULL OR _stored <= _load_date").drop("_stored")
     return replace_rows_by_key(spark, silver_path, batch, "order_id", "order_date", staging_path)
 
 

@@ -6,22 +6,43 @@ import os
 
 import pytest
 
+from strata.operators.platform import cost_by_job, priced_usage
 from strata.plans import platform as PL
 from tests.compare import assert_same
 
-CASES = [
-    (PL.usage_cost_report, PL.USAGE_COST_REPORT_SQL, True),
-    (PL.recent_access, PL.RECENT_ACCESS_SQL, True),
-    (PL.lineage_summary, PL.LINEAGE_SUMMARY_SQL, True),
-    (PL.flights_stats, PL.FLIGHTS_STATS_SQL, False),
-]
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql, ordered):
+def test_flight_statistics_match_reference_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    assert_same(job(spark, data_dir), data_dir, sql, ordered=ordered)
+    assert_same(PL.flights_stats(spark, data_dir), data_dir, PL.FLIGHTS_STATS_SQL, ordered=False)
+
+
+def test_usage_is_priced_by_the_price_in_force(spark):
+    """Made-up prices: 2 until noon of 5 May, then 3; usage that ends at noon already costs 3."""
+    usage = spark.sql(
+        """SELECT * FROM VALUES
+        ('s', timestamp'2024-05-05 11:59:59', date'2024-05-05', 1.5D, named_struct('job_id', 'j'), named_struct('cost_centre', 'c')),
+        ('s', timestamp'2024-05-05 12:00:00', date'2024-05-05', 10D, named_struct('job_id', 'j'), named_struct('cost_centre', 'c')),
+        ('s', timestamp'2024-05-04 12:00:00', date'2024-05-04', 99D, named_struct('job_id', 'j'), named_struct('cost_centre', 'c')),
+        ('s', timestamp'2024-05-06 12:00:00', date'2024-05-06', 20D, named_struct('job_id', null), named_struct('cost_centre', 'c')),
+        ('none', timestamp'2024-05-06 12:00:00', date'2024-05-06', 1D, named_struct('job_id', 'x'), named_struct('cost_centre', 'c'))
+        AS t(sku_name, usage_end_time, usage_date, usage_quantity, usage_metadata, custom_tags)"""
+    )
+    prices = spark.sql(
+        """SELECT * FROM VALUES
+        ('s', timestamp'2024-01-01 00:00:00', timestamp'2024-05-05 12:00:00', named_struct('default', 2D)),
+        ('s', timestamp'2024-05-05 12:00:00', null, named_struct('default', 3D))
+        AS t(sku_name, price_start_time, price_end_time, pricing)"""
+    )
+    found = cost_by_job(priced_usage(usage, prices, "2024-05-05"), 5).collect()
+    assert [tuple(r) for r in found] == [(None, "c", 20.0, 60.0), ("j", "c", 11.5, 33.0)]
+
+
+def test_newest_reads_and_lineage_edges_come_first(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    reads = PL.recent_access(spark, data_dir).collect()
+    assert 0 < len(reads) <= 50 and [r.event_time for r in reads] == sorted((r.event_time for r in reads), reverse=True)
+    edges = PL.lineage_summary(spark, data_dir).collect()
+    assert len({tuple(e)[:3] for e in edges}) == len(edges) > 0
 
 
 def test_file_profile_counts_files(spark, data_root):

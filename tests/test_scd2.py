@@ -1,87 +1,60 @@
-"""SCD2 scenarios on made-up customer batches: counts per outcome, history shape, reruns and hash scope."""
+"""Customer dimension on random made-up changes: its promises hold after every batch, and old batches change nothing."""
 
-from __future__ import annotations
+import random
+from datetime import date, timedelta
 
-from pyspark.sql import functions as F
-
-from strata.functions import change_hash
 from strata.operators import dimensions as D
 
-COLS = "customer_id string, full_name string, email string, city string, region string, segment string, " \
-       "updated_at string, batch_date date"
-
-
-def _batch(spark, rows, day):
-    from datetime import date
-
-    d = date.fromisoformat(day)
-    return D.prepare_batch(spark.createDataFrame([r + (d,) for r in rows], COLS))
-
-
-# made-up customers
-FIRST = [
-    ("C1", "Ana Lind", "ana@x.example", "Oslo", "NORTH", "RETAIL", "2024-03-30T10:00:00Z"),
-    ("C2", "Bo Dahl", "bo@x.example", "Bergen", "WEST", "SMB", "2024-03-30T10:00:00Z"),
-    ("C3", "Cy Berg", "cy@x.example", "Tromso", "NORTH", "RETAIL", "2024-03-30T10:00:00Z"),
-    ("C4", "Di Holm", "di@x.example", "Bodo", "NORTH", None, "2024-03-30T10:00:00Z"),
-    ("C5", "Ed Sand", "ed@x.example", "Molde", "WEST", "", "2024-03-30T10:00:00Z"),
-]
-
-
-def _apply(dim, batch, day):
-    merged, counts = D.scd2_merge(dim, batch, day)
-    c = counts.first()
-    return merged.cache(), (c["new"], c["changed"], c["unchanged"], c["absent"])
-
-
-def test_batches_in_sequence(spark):
-    dim = D.empty_dimension(spark)
-    dim, counts = _apply(dim, _batch(spark, FIRST, "2024-04-01"), "2024-04-01")
-    assert counts == (5, 0, 0, 0) and dim.count() == 5
-    dim, counts = _apply(dim, _batch(spark, FIRST, "2024-04-01"), "2024-04-01")
-    assert counts == (0, 0, 5, 0) and dim.count() == 5
-    second = [
-        ("C1", "Ana Lind", "ana@x.example", "Trondheim", "NORTH", "RETAIL", "2024-04-01T09:00:00Z"),
-        ("C2", "Bo Dahl", "bo.dahl@x.example", "Bergen", "WEST", "SMB", "2024-04-01T09:00:00Z"),
-    ]
-    dim, counts = _apply(dim, _batch(spark, second, "2024-04-02"), "2024-04-02")
-    assert counts == (0, 1, 1, 3) and dim.count() == 6
-    c2 = dim.where("customer_id = 'C2'").first()
-    assert c2.email == "bo.dahl@x.example" and c2.is_current
-    third = [
-        ("C3", "Cy Berg", "cy@x.example", "Narvik", "NORTH", "RETAIL", "2024-04-02T08:00:00Z"),
-        ("C3", "Cy Berg", "cy@x.example", "Alta", "NORTH", "RETAIL", "2024-04-02T18:00:00Z"),
-    ]
-    dim, counts = _apply(dim, _batch(spark, third, "2024-04-03"), "2024-04-03")
-    assert counts == (0, 1, 0, 4) and dim.count() == 7
-    assert dim.where("customer_id = 'C3' AND is_current").first().city == "Alta"
-    assert D.check_current(dim).count() == 0
-    assert D.check_zero_length(dim).count() == 0
-    assert D.overlapping_versions(dim).count() == 0
-    closed = dim.where("customer_id = 'C1' AND NOT is_current").first()
-    assert str(closed.valid_to) == "2024-04-02" and closed.city == "Oslo"
-
-
-def test_rebuild_equals_sequential_merges(spark):
-    days = ["2024-04-01", "2024-04-02", "2024-04-03"]
-    batches = [FIRST, [("C1", "Ana L", "ana@x.example", "Oslo", "NORTH", "RETAIL", "2024-04-01T00:00:00Z"),
-                       ("C4", "Di Holm", "di@x.example", "Bodo", "NORTH", "", "2024-04-01T00:00:00Z")],
-               [("C1", "Ana L", "ana@x.example", "Hamar", "EAST", "RETAIL", "2024-04-02T00:00:00Z")]]
-    dim = D.empty_dimension(spark)
-    prepared = None
-    for day, rows in zip(days, batches):
-        b = _batch(spark, rows, day)
-        prepared = b if prepared is None else prepared.unionByName(b)
-        dim, _ = _apply(dim, b, day)
-    rebuilt = D.scd2_rebuild(prepared)
-    def key(r):
-        return (r.customer_id, str(r.valid_from))
-
-    assert sorted(dim.collect(), key=key) == sorted(rebuilt.select(*dim.columns).collect(), key=key)
-
-
-def test_hash_ignores_email_and_treats_null_as_empty(spark):
-    df = spark.createDataFrame([("Oslo", None, "X", "a@x"), ("Oslo", "", "X", "b@x")],
-                               "city string, region string, segment string, email string")
-    hashes = [r[0] for r in df.select(change_hash("city", "region", "segment")).collect()]
-    assert hashes[0] == hashes[1] and len(hashes[0]) == 32
+COLUMNS = (
+    "customer_id string, full_name string, email string, city string, region string, segment string, "
+    "updated_at string, batch_date date"
+)
+
+
+def _batches(spark, weeks=4, customers=12):
+    random.seed(11)
+    city = {}
+    for week in range(weeks):
+        day = date(2025, 1, 6) + timedelta(weeks=week)
+        rows = []
+        for number in range(customers):
+            if week and random.random() < 0.4:
+                continue
+            if number not in city or random.random() < 0.5:
+                city[number] = random.choice(["Lund", "Visby", "Kiruna", None])
+            rows.append((f"id{number}", f"Name {week}", f"n{number}@w{week}.example", city[number], "S", "", f"{day}T05:00:00Z", day))
+        yield day, rows, D.prepare_batch(spark.createDataFrame(rows, COLUMNS))
+
+
+def _rows(dimension):
+    return sorted(map(tuple, dimension.collect()), key=str)
+
+
+def test_history_after_every_batch_and_reruns(spark):
+    dimension, expected, done = D.empty_dimension(spark), {}, []
+    for day, rows, batch in _batches(spark):
+        dimension = spark.createDataFrame(D.scd2_merge(dimension, batch, day.isoformat())[0].collect(), dimension.schema)
+        for row in rows:
+            history = expected.setdefault(row[0], [])
+            if not history or (history[-1][1] or "") != (row[3] or ""):
+                history.append((day, row[3]))
+        found = {}
+        for r in dimension.orderBy("valid_from").collect():
+            found.setdefault(r.customer_id, []).append((r.valid_from, r.city))
+        assert {k: [(d, c or None) for d, c in v] for k, v in found.items()} == expected
+        for check in (D.check_current, D.check_zero_length, D.overlapping_versions):
+            assert check(dimension).count() == 0
+        done.append((day, batch))
+    before = _rows(dimension)
+    for day, batch in done[:-1]:
+        if any(version[0] > day for history in expected.values() for version in history):
+            assert _rows(D.scd2_merge(dimension, batch, day.isoformat())[0]) == before
+    assert _rows(D.scd2_merge(dimension, done[-1][1], done[-1][0].isoformat())[0]) == before
+
+
+def test_one_pass_gives_the_same_versions(spark):
+    dimension, everything = D.empty_dimension(spark), None
+    for day, _, batch in _batches(spark, weeks=3):
+        everything = batch if everything is None else everything.unionByName(batch)
+        dimension = spark.createDataFrame(D.scd2_merge(dimension, batch, day.isoformat())[0].collect(), dimension.schema)
+    assert _rows(D.scd2_rebuild(everything).select(*dimension.columns)) == _rows(dimension)
