@@ -223,5 +223,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back and report the payload of each capture."""
     folder = run_dir(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    found = page_payloads(captures(read_records(spark, folder)))
+    records = read_records(spark, folder).drop("payload")  # its size and digest are enough here
+    found = page_payloads(captures(records))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
