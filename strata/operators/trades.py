@@ -73,7 +73,9 @@ def trade_errors(raw: DataFrame) -> DataFrame:
 def silver_trades(raw: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Valid trades, one per ``event_id``: the copy that arrived first (ties by landing file)."""
     valid = valid_trades(raw).drop("_raw_side", "quality_reason")
-    first = keep_first_per_key(valid, ["event_id"], [F.col("arrived_at"), F.col("landing_file")])
+    # copies normally share all message fields; where they don't, these break ties, so that reruns agree
+    order = ["arrived_at", "landing_file"] + [c for c in MESSAGE_FIELDS if c != "event_id"]
+    first = keep_first_per_key(valid, ["event_id"], [F.col(c) for c in order])
     stamp = processed_at if processed_at is not None else F.current_timestamp()
     return first.withColumn("_processed_at", stamp).select(*SILVER_FIELDS)
 
