@@ -48,3 +48,36 @@ def join_current(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     joined = fact.select("order_id", "order_date_key", "line_amount", "customer_key").join(cur, "customer_key")
     return joined.select("order_id", "order_date_key", "line_amount", "customer_key", "customer_id", "city", "region",
                          "segment")
+
+
+def regional_sales(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Monthly orders and sales per region, as it was on the order date and as it is now.
+
+    Cancelled orders are left out; every other order counts once on each side. Orders without a customer version
+    count under a NULL region. Orders are summed per pair of regions before the two sides part, so only a few rows
+    are counted twice.
+    """
+    then = dimension.select("customer_key", F.col("region").alias("_then"))
+    now = dimension.where("is_current").select("customer_id", F.col("region").alias("_now"))
+    pairs = (
+        fact.where(~F.col("is_cancelled"))
+        .join(then, "customer_key", "left")
+        .join(now, "customer_id", "left")
+        .groupBy(F.trunc(F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd"), "month").alias("month"), "_then", "_now")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("line_amount").alias("amount"))
+    )
+    sides = pairs.select(
+        "month", "n", "amount",
+        F.explode(F.array(
+            F.struct(F.col("_then").alias("region"), F.lit(True).alias("then")),
+            F.struct(F.col("_now").alias("region"), F.lit(False).alias("then")),
+        )).alias("side"),
+    )
+
+    def total(value: str, then: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("side.then") == then, F.col(value))), F.lit(0))
+
+    return sides.groupBy("month", F.col("side.region").alias("region")).agg(
+        total("n", True).alias("orders_then"), total("amount", True).cast("decimal(28,2)").alias("sales_then"),
+        total("n", False).alias("orders_now"), total("amount", False).cast("decimal(28,2)").alias("sales_now"),
+    )

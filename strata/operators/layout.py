@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.platform import file_stats
@@ -14,19 +14,18 @@ from strata.session import materialize
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def files_needed(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Number of output files of about ``target_bytes`` for the files behind ``df`` (metadata only)."""
-    total = file_stats(df).select("total_bytes").first()[0] or 0
-    return max(1, math.ceil(total / target_bytes))
+def files_needed(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Number of files of about ``target_bytes`` that the table at ``path`` fills (the files are only listed)."""
+    return max(1, math.ceil(file_stats(spark, path).first()["total_bytes"] / target_bytes))
 
 
-def compact(df: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite a file-based table as few files of about ``target_bytes`` at a new location; rows unchanged.
+def compact(spark: SparkSession, source: str, path: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the table at ``source`` as few files of about ``target_bytes`` at ``path``; rows unchanged.
 
     Rows are spread evenly (round-robin) over the output files, so no file is left small or oversized.
     """
-    n = files_needed(df, target_bytes)
-    df.repartition(n).write.mode("errorifexists").parquet(path)
+    n = files_needed(spark, source, target_bytes)
+    spark.read.parquet(source).repartition(n).write.mode("errorifexists").parquet(path)
 
 
 def cluster_by(df: DataFrame, cols: Sequence[str], path: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -36,7 +35,8 @@ def cluster_by(df: DataFrame, cols: Sequence[str], path: str, target_bytes: int
     input happened to be partitioned. The rows are written once beside ``path`` first, and the number of files
     follows from their size.
     """
-    rows = materialize(df, f"{path.rstrip('/')}-unclustered", mode="errorifexists")
-    n = files_needed(rows, target_bytes)
+    unclustered = f"{path.rstrip('/')}-unclustered"
+    rows = materialize(df, unclustered, mode="errorifexists")
+    n = files_needed(df.sparkSession, unclustered, target_bytes)
     keys = [F.col(c).asc_nulls_last() for c in cols]
     rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)

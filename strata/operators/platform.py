@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
@@ -64,17 +64,14 @@ def lineage_edges(log: DataFrame, table: str, n: int) -> DataFrame:
     )
 
 
-def file_stats(df: DataFrame) -> DataFrame:
-    """File count, total and mean bytes of the files behind a file-based DataFrame; flags small files.
+def file_stats(spark: SparkSession, path: str) -> DataFrame:
+    """File count, total and mean bytes of the files of the table at ``path``; flags small files.
 
-    Only the hidden ``_metadata`` columns are read, so no data column is scanned.
+    Spark lists the files and opens none, so files without rows count too.
     """
-    files = df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")).distinct()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("length")
+    mean = F.try_divide(F.col("total_bytes"), F.col("file_count"))
     return files.agg(
         F.count(F.lit(1)).alias("file_count"),
-        F.sum("size").cast("bigint").alias("total_bytes"),
-    ).select(
-        "file_count", "total_bytes",
-        (F.col("total_bytes") / F.col("file_count")).alias("mean_file_bytes"),
-        ((F.col("total_bytes") / F.col("file_count")) < SMALL_FILE_BYTES).alias("small_files"),
-    )
+        F.coalesce(F.sum("length"), F.lit(0)).alias("total_bytes"),
+    ).select("file_count", "total_bytes", mean.alias("mean_file_bytes"), (mean < SMALL_FILE_BYTES).alias("small_files"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION = "_version"
@@ -57,11 +57,39 @@ def history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def restore_rows(snapshots: DataFrame, version: int, new_version: int, cols: Sequence[str], restored_at: Column) -> DataFrame:
-    """Rows of an old version labelled as the next version with operation RESTORE."""
-    return read_version(snapshots, version, cols).select(
-        F.lit(new_version).cast("int").alias(VERSION), *cols, restored_at.alias(SNAPSHOT_TS),
-        F.lit("RESTORE").alias(OPERATION),
+def append_version(spark: SparkSession, path: str, rows: DataFrame, operation: str, cols: Sequence[str]) -> int:
+    """Append ``rows`` to the table at ``path`` as its next version and return that version's number."""
+    version = spark.read.parquet(path).agg(F.max(VERSION)).first()[0] + 1
+    rows.select(
+        F.lit(version).alias(VERSION), *cols, F.current_timestamp().alias(SNAPSHOT_TS), F.lit(operation).alias(OPERATION)
+    ).write.mode("append").partitionBy(VERSION).parquet(path)
+    return version
+
+
+def version_changes(snapshots: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
+    """What every version changed: its rows, and the keys inserted, updated and deleted since the version before.
+
+    ``key`` is unique within a version and versions follow each other without gaps. Values are compared exactly;
+    NULL equals NULL. All rows of the first version count as inserted.
+    """
+    history = Window.partitionBy(key).orderBy(VERSION)
+    values = F.struct(*value_cols)
+    kept = F.coalesce(F.lag(VERSION).over(history) == F.col(VERSION) - 1, F.lit(False))
+    stays = F.coalesce(F.lead(VERSION).over(history) == F.col(VERSION) + 1, F.lit(False))
+    marked = snapshots.select(
+        VERSION, OPERATION, kept.alias("_kept"), stays.alias("_stays"),
+        (~values.eqNullSafe(F.lag(values).over(history))).alias("_differs"),
+    )
+    versions = marked.groupBy(VERSION, OPERATION).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(~F.col("_kept")).alias("inserted_rows"),
+        F.count_if(F.col("_kept") & F.col("_differs")).alias("updated_rows"),
+        F.count_if(~F.col("_stays")).alias("_gone"),
+    )
+    before = F.lag("_gone", 1, 0).over(Window.orderBy(VERSION))  # one row per version
+    return versions.select(
+        F.col(VERSION).alias("version"), F.col(OPERATION).alias("operation"), "row_count", "inserted_rows",
+        "updated_rows", before.alias("deleted_rows"),
     )
 
 

@@ -182,10 +182,8 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append version 3's rows as the next version (operation RESTORE) and return that version."""
     path = build_snapshot_table(spark, data_dir)
-    snaps = spark.read.parquet(path)
-    nxt = snaps.agg(F.max(S.VERSION)).first()[0] + 1
-    S.restore_rows(snaps, 3, nxt, SNAPSHOT_COLUMNS, F.current_timestamp()).write.mode("append") \
-        .partitionBy(S.VERSION).parquet(path)
+    old = S.read_version(spark.read.parquet(path), 3, SNAPSHOT_COLUMNS)
+    nxt = S.append_version(spark, path, old, "RESTORE", SNAPSHOT_COLUMNS)
     out = spark.read.parquet(path).where(F.col(S.VERSION) == nxt)
     return out.select(S.VERSION, *SNAPSHOT_COLUMNS, S.SNAPSHOT_TS, S.OPERATION)
 
@@ -210,7 +208,10 @@ def latest_version_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set segment ENTERPRISE on NORTH small-business customers of the latest version."""
-    rows = latest_version_rows(spark, data_dir)
+    return promote_northern_firms(latest_version_rows(spark, data_dir))
+
+
+def promote_northern_firms(rows: DataFrame) -> DataFrame:
     pred = (F.col("region") == "NORTH") & (F.col("segment") == "SMALL_BUSINESS")
     return M.update_where(rows, pred, {"segment": F.lit("ENTERPRISE")})
 
@@ -249,6 +250,12 @@ def join_fact_current_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.join_current(FX.build_fact(silver, dim), dim)
 
 
+def regional_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales by the region customers had when they ordered, beside the same sales by their region now."""
+    silver, dim = _silver_and_dimension(spark, data_dir)
+    return FX.regional_sales(FX.build_fact(silver, dim), dim)
+
+
 def upserted_fact(landed_rows: DataFrame, dim: DataFrame) -> DataFrame:
     """What date-by-date upserts leave: first-insert values, with the four update columns from the latest date.
 
@@ -442,6 +449,17 @@ JOIN_FACT_CURRENT_DIM_SQL = _FACT + """
 SELECT f.order_id, f.order_date_key, f.line_amount, d.customer_key, d.customer_id, d.city, d.region, d.segment
 FROM fact f JOIN dim d ON d.customer_key = f.customer_key WHERE d.is_current"""
 
+REGIONAL_SALES_SQL = _FACT + """,
+kept AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, * FROM fact WHERE NOT is_cancelled),
+sides AS (
+  SELECT k.month, d.region, k.line_amount AS before, NULL AS after FROM kept k LEFT JOIN dim d ON d.customer_key = k.customer_key
+  UNION ALL
+  SELECT k.month, d.region, NULL, k.line_amount FROM kept k LEFT JOIN dim d ON d.customer_id = k.customer_id AND d.is_current
+)
+SELECT month, region, count(before) AS orders_then, coalesce(sum(before), 0) AS sales_then,
+       count(after) AS orders_now, coalesce(sum(after), 0) AS sales_now
+FROM sides GROUP BY month, region"""
+
 MERGE_UPSERT_SQL = "WITH " + order_jobs._SILVER.replace("silver AS (SELECT * FROM conformed QUALIFY", "unused AS (SELECT * FROM conformed QUALIFY") + ", " + _dimension_sql() + """,
 shaped AS (
   SELECT c.*, d.customer_key FROM conformed c

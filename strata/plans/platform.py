@@ -46,7 +46,7 @@ def flights_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """File statistics of the landed trade table."""
     path = table_path(data_dir, "trade_events")
-    return PL.file_stats(spark.read.parquet(path)).select(F.lit(path).alias("table_path"), "*")
+    return PL.file_stats(spark, path).select(F.lit(path).alias("table_path"), "*")
 
 
 FLIGHTS_STATS_SQL = """

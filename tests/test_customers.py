@@ -27,6 +27,7 @@ CASES = [
     (C.join_as_of, C.JOIN_AS_OF_SQL, False),
     (C.fact_check_rowcount, C.FACT_CHECK_ROWCOUNT_SQL, False),
     (C.join_fact_current_dim, C.JOIN_FACT_CURRENT_DIM_SQL, False),
+    (C.regional_sales_report, C.REGIONAL_SALES_SQL, False),
     (C.merge_upsert, C.MERGE_UPSERT_SQL, False),
 ]
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.operators.platform import cost_by_job, priced_usage
+from strata.operators.layout import cluster_by
+from strata.operators.platform import cost_by_job, file_stats, priced_usage
 from strata.plans import platform as PL
 from tests.compare import assert_same
 
@@ -45,7 +47,23 @@ def test_newest_reads_and_lineage_edges_come_first(spark, data_root):
     assert len({tuple(e)[:3] for e in edges}) == len(edges) > 0
 
 
-def test_file_profile_counts_files(spark, data_root):
-    row = PL.file_profile(spark, os.path.join(data_root, "sf0.01")).first()
-    assert row["file_count"] >= 1 and row["total_bytes"] > 0
-    assert row["small_files"] == (row["mean_file_bytes"] < 32 * 1024 * 1024)
+def test_file_profile_counts_files_without_rows(spark, scratch):
+    path = scratch + "/table"
+    spark.range(30).repartition(3).write.parquet(path)
+    spark.range(0).write.mode("append").parquet(path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in files)
+    assert len(files) == 4
+    assert tuple(file_stats(spark, path).first()) == (4, size, size / 4, True)
+
+
+def test_clustered_files_hold_separate_ranges(spark, scratch):
+    path = scratch + "/clustered"
+    rows = spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("id"))
+    cluster_by(rows, ["id"], path, target_bytes=20_000)
+    files = (
+        spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        .orderBy("low").collect()
+    )
+    assert len(files) > 2 and all(a.high < b.low for a, b in zip(files, files[1:]))
+    assert spark.read.parquet(path).distinct().count() == 20_000
