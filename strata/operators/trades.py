@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import is_blank_ws, parse_iso_timestamp
-from strata.operators.dedupe import keep_first_per_key
 
 MESSAGE_FIELDS = [
     "event_id", "event_ts", "trade_id", "account_id", "symbol",
@@ -17,6 +16,13 @@ SILVER_FIELDS = [
     "event_id", "event_time", "trade_id", "account_id", "symbol", "side", "quantity", "price",
     "trade_value", "currency", "event_type", "landing_file", "arrived_at", "_processed_at",
 ]
+# Among copies of an event the least one by these fields is kept: first arrival, then file. Copies normally share all
+# other fields; where they don't, those make reruns agree. Metrics take the leading fields alone and see the same copy.
+PICK_ORDER = [
+    "arrived_at", "landing_file", "event_time", "symbol", "side", "trade_value",
+    "quantity", "price", "trade_id", "account_id", "currency", "event_type",
+]
+METRIC_FIELDS = PICK_ORDER[:6]
 GOLD_FIELDS = ["window_start", "window_end", "symbol", "trade_count", "gross_value", "buy_value", "sell_value"]
 
 # quality reason codes, in the order the checks are applied
@@ -70,14 +76,23 @@ def trade_errors(raw: DataFrame) -> DataFrame:
     return tagged.withColumn("side", F.col("_raw_side")).select(*LANDED_FIELDS, "quality_reason")
 
 
-def silver_trades(raw: DataFrame, processed_at: Column | None = None) -> DataFrame:
+def first_deliveries(valid: DataFrame, fields: list[str] = PICK_ORDER) -> DataFrame:
+    """One row per ``event_id``: the copy that arrived first, with the leading ``fields`` of ``PICK_ORDER``.
+
+    The least row is kept, so rows travel once and not again as a sort key.
+    """
+    return valid.groupBy("event_id").agg(F.min(F.struct(*fields)).alias("_row")).select("event_id", "_row.*")
+
+
+def silver_trades(raw: DataFrame) -> DataFrame:
     """Valid trades, one per ``event_id``: the copy that arrived first (ties by landing file)."""
-    valid = valid_trades(raw).drop("_raw_side", "quality_reason")
-    # copies normally share all message fields; where they don't, these break ties, so that reruns agree
-    order = ["arrived_at", "landing_file"] + [c for c in MESSAGE_FIELDS if c != "event_id"]
-    first = keep_first_per_key(valid, ["event_id"], [F.col(c) for c in order])
-    stamp = processed_at if processed_at is not None else F.current_timestamp()
-    return first.withColumn("_processed_at", stamp).select(*SILVER_FIELDS)
+    first = first_deliveries(valid_trades(raw))
+    return first.withColumn("_processed_at", F.current_timestamp()).select(*SILVER_FIELDS)
+
+
+def metric_trades(raw: DataFrame) -> DataFrame:
+    """Silver trades with only the fields that metrics need."""
+    return first_deliveries(valid_trades(raw), METRIC_FIELDS)
 
 
 def window_metrics(silver: DataFrame, duration: str = "5 minutes") -> DataFrame:
@@ -98,53 +113,3 @@ def flatten_window(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *rest
     )
-
-
-def replay_stream_metrics(raw: DataFrame, delay_minutes: int = 10, duration: str = "5 minutes",
-                          late_lag_batches: int = 0) -> DataFrame:
-    """What the gold stream emits when every landing file is one micro-batch, computed as one batch job.
-
-    Files are micro-batches in order of first arrival (ties by name). A micro-batch's watermark is the
-    greatest valid event time of all earlier micro-batches minus the delay; a valid row is dropped when its
-    event id was seen before or its window ends at or before that watermark. Windows whose end is not past
-    the final watermark stay unemitted. Used to backfill or audit the streaming gold table exactly.
-
-    Spark's streaming engine filters late rows with the watermark of the previous micro-batch
-    (``late_lag_batches=1``); ``0`` applies each micro-batch's own watermark.
-
-    Files are numbered and the running maximum is taken in two levels (within each hour of arrival, then
-    across hours), so no single task orders every file.
-    """
-    tagged = tag_trades(raw)
-    valid = tagged.where(F.col("quality_reason").isNull()).drop("_raw_side", "quality_reason")
-    files = raw.groupBy("landing_file").agg(F.min("arrived_at").alias("_first_arrival")).join(
-        valid.groupBy("landing_file").agg(F.max("event_time").alias("_file_max")), "landing_file", "left"
-    ).withColumn("_hour", F.date_trunc("hour", "_first_arrival"))
-    order = Window.partitionBy("_hour").orderBy("_first_arrival", "landing_file")
-    files = files.withColumns({
-        "_pos": F.row_number().over(order),
-        "_prev_in_hour": F.max("_file_max").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-    })
-    hours = files.groupBy("_hour").agg(F.max("_file_max").alias("_hour_max"), F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select(
-        "_hour",
-        F.max("_hour_max").over(before).alias("_prev_hours"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_files_before"),
-    )
-    delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
-    files = files.join(hours, "_hour").select(
-        "landing_file", "_first_arrival", (F.col("_files_before") + F.col("_pos")).alias("_batch"),
-        (F.greatest("_prev_in_hour", "_prev_hours") - delay).alias("_watermark"),
-    )
-    if late_lag_batches:
-        earlier = files.select((F.col("_batch") + late_lag_batches).alias("_batch"), F.col("_watermark").alias("_late"))
-        files = files.join(earlier, "_batch", "left").drop("_watermark").withColumnRenamed("_late", "_watermark")
-    placed = valid.join(files, "landing_file")
-    order_cols = ["_first_arrival", "landing_file"] + [c for c in MESSAGE_FIELDS if c != "event_id"]
-    first = keep_first_per_key(placed, ["event_id"], [F.col(c) for c in order_cols])
-    on_time = first.where(
-        F.col("_watermark").isNull() | (F.window("event_time", duration).end > F.col("_watermark")))
-    final_watermark = valid.agg(F.max("event_time")).scalar() - delay
-    gold = window_metrics(on_time, duration)
-    return gold.where(F.col("window_end") <= final_watermark).select(*GOLD_FIELDS)

@@ -21,8 +21,15 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid trades, one row per event id: the first delivery, with parsed time, normalised side, value."""
-    return trades.silver_trades(_raw(spark, data_dir))
+    """Valid trades, one row per event id: the first delivery, with parsed time, normalised side, value.
+
+    Stores the silver table and, beside it, the error table with every rejected row.
+    """
+    base = run_dir(spark, "trades")
+    raw = _raw(spark, data_dir)
+    trades.trade_errors(raw).write.parquet(f"{base}/errors")
+    trades.silver_trades(raw).write.parquet(f"{base}/silver")
+    return spark.read.parquet(f"{base}/silver")
 
 
 def trade_error_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +45,7 @@ def trade_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold: per five-minute window and symbol, trade count and gross, buy and sell value."""
-    return trades.window_metrics(trade_silver_load(spark, data_dir)).select(*trades.GOLD_FIELDS)
+    return trades.window_metrics(trades.metric_trades(_raw(spark, data_dir))).select(*trades.GOLD_FIELDS)
 
 
 def window_metrics_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +93,7 @@ def trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trades_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = trade_silver_load(spark, data_dir)
+    silver = trades.metric_trades(_raw(spark, data_dir))
     return (
         silver.groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("trade_count"), F.sum("trade_value").alias("total_value"))
@@ -95,14 +102,14 @@ def trades_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trades_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = trade_silver_load(spark, data_dir)
+    silver = trades.metric_trades(_raw(spark, data_dir))
     return silver.groupBy("side").agg(
         F.count(F.lit(1)).alias("trade_count"), F.sum("trade_value").alias("total_value")
     )
 
 
 def reconcile_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = trade_silver_load(spark, data_dir)
+    silver = trades.silver_trades(_raw(spark, data_dir))
     return silver.agg(
         F.sum(F.col("quantity") * F.col("price")).alias("expected_value"),
         F.sum("trade_value").alias("actual_value"),
@@ -139,7 +146,8 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ISO_DATETIME = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?$'"
 
-_TAGGED_TRADES = f"""
+# NaN is compared as text: over Parquet, DuckDB may answer isnan() from file statistics, which leave NaN out.
+TAGGED_TRADES = f"""
 tagged AS (
   SELECT *,
     upper(trim(side, ' ')) AS side_c,
@@ -159,8 +167,8 @@ reasoned AS (
       WHEN event_id IS NULL OR regexp_replace(event_id, '\\s', '', 'g') = '' THEN 'MISSING_EVENT_ID'
       WHEN event_time IS NULL THEN 'INVALID_TIMESTAMP'
       WHEN side_c IS NULL OR side_c NOT IN ('BUY', 'SELL') THEN 'INVALID_SIDE'
-      WHEN quantity IS NULL OR isnan(quantity) OR quantity <= 0 THEN 'INVALID_QUANTITY'
-      WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'INVALID_PRICE'
+      WHEN quantity IS NULL OR quantity::VARCHAR = 'nan' OR quantity <= 0 THEN 'INVALID_QUANTITY'
+      WHEN price IS NULL OR price::VARCHAR = 'nan' OR price <= 0 THEN 'INVALID_PRICE'
     END AS quality_reason
   FROM tagged
 ),
@@ -169,12 +177,12 @@ silver AS (
   SELECT event_id, event_time, trade_id, account_id, symbol, side_c AS side, quantity, price, trade_value,
          currency, event_type, landing_file, arrived_at
   FROM valid
-  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, landing_file, event_ts NULLS FIRST,
-    trade_id NULLS FIRST, account_id NULLS FIRST, symbol NULLS FIRST, side_c NULLS FIRST, quantity NULLS FIRST,
-    price NULLS FIRST, currency NULLS FIRST, event_type NULLS FIRST) = 1
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, landing_file, event_time, symbol NULLS FIRST,
+    side_c, trade_value, quantity, price, trade_id NULLS FIRST, account_id NULLS FIRST, currency NULLS FIRST,
+    event_type NULLS FIRST) = 1
 )"""
 
-_GOLD = _TAGGED_TRADES + """,
+_GOLD = TAGGED_TRADES + """,
 gold AS (
   SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
          time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
@@ -186,14 +194,14 @@ gold AS (
   FROM silver GROUP BY ALL
 )"""
 
-TRADE_SILVER_SQL = "WITH " + _TAGGED_TRADES + " SELECT * FROM silver"
+TRADE_SILVER_SQL = "WITH " + TAGGED_TRADES + " SELECT * FROM silver"
 
-TRADE_ERRORS_SQL = "WITH " + _TAGGED_TRADES + """
+TRADE_ERRORS_SQL = "WITH " + TAGGED_TRADES + """
 SELECT event_id, event_ts, trade_id, account_id, symbol, side, quantity, price, currency, event_type,
        landing_file, arrived_at, quality_reason
 FROM reasoned WHERE quality_reason IS NOT NULL"""
 
-TRADE_ERROR_COUNTS_SQL = "WITH " + _TAGGED_TRADES + """
+TRADE_ERROR_COUNTS_SQL = "WITH " + TAGGED_TRADES + """
 SELECT quality_reason, count(*) AS error_count FROM reasoned WHERE quality_reason IS NOT NULL GROUP BY 1"""
 
 SYMBOL_WINDOW_METRICS_SQL = "WITH " + _GOLD + " SELECT * FROM gold"
@@ -234,21 +242,21 @@ SELECT symbol, 'Buy' AS side_type, sum(buy_value) AS total_value FROM gold GROUP
 UNION ALL
 SELECT symbol, 'Sell', sum(sell_value) FROM gold GROUP BY symbol"""
 
-TRADE_SUMMARY_SQL = "WITH " + _TAGGED_TRADES + """
+TRADE_SUMMARY_SQL = "WITH " + TAGGED_TRADES + """
 SELECT count(*) AS total_events, count(DISTINCT event_id) AS unique_events, min(event_time) AS earliest_event,
        max(event_time) AS latest_event, sum(trade_value) AS total_trade_value FROM valid"""
 
-TRADES_BY_SYMBOL_SQL = "WITH " + _TAGGED_TRADES + """
+TRADES_BY_SYMBOL_SQL = "WITH " + TAGGED_TRADES + """
 SELECT symbol, count(*) AS trade_count, sum(trade_value) AS total_value FROM silver GROUP BY symbol
 ORDER BY total_value DESC, symbol ASC NULLS LAST"""
 
-TRADES_BY_SIDE_SQL = "WITH " + _TAGGED_TRADES + """
+TRADES_BY_SIDE_SQL = "WITH " + TAGGED_TRADES + """
 SELECT side, count(*) AS trade_count, sum(trade_value) AS total_value FROM silver GROUP BY side"""
 
-RECONCILE_VALUES_SQL = "WITH " + _TAGGED_TRADES + """
+RECONCILE_VALUES_SQL = "WITH " + TAGGED_TRADES + """
 SELECT sum(quantity * price) AS expected_value, sum(trade_value) AS actual_value FROM silver"""
 
-LAYER_COUNTS_SQL = "WITH " + _TAGGED_TRADES + """
+LAYER_COUNTS_SQL = "WITH " + TAGGED_TRADES + """
 SELECT 'bronze' AS layer, count(*) AS rows FROM trade_events
 UNION ALL SELECT 'silver', count(*) FROM silver
 UNION ALL SELECT 'errors', count(*) FROM reasoned WHERE quality_reason IS NOT NULL"""
@@ -267,49 +275,8 @@ SELECT symbol, rows, ((rows * 20000 + total) // (2 * total)) / 100.0 AS pct
 FROM c, t ORDER BY rows DESC, symbol ASC NULLS LAST LIMIT 10"""
 
 
-def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed five-minute windows as the watermarked gold stream emits them (one landing file per micro-batch).
-
-    Computed exactly as one batch job over the landed table; ``strata.streaming.trades.gold_stream`` is the
-    streaming job itself, which appends these rows to the gold table as the watermark passes them.
-    """
-    return trades.replay_stream_metrics(_raw(spark, data_dir))
-
-
 def cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver trades rewritten so each file holds a contiguous range of (symbol, event_time)."""
     path = run_dir(spark, "trade_layout") + "/silver"
-    cluster_by(trade_silver_load(spark, data_dir), ["symbol", "event_time"], path)
+    cluster_by(trades.silver_trades(_raw(spark, data_dir)), ["symbol", "event_time"], path)
     return spark.read.parquet(path).select(*trades.SILVER_FIELDS)
-
-
-STREAM_WINDOW_METRICS_SQL = "WITH " + _TAGGED_TRADES + """,
-files AS (
-  SELECT landing_file, min(arrived_at) AS first_arrival FROM trade_events GROUP BY landing_file
-),
-fmax AS (SELECT landing_file, max(event_time) AS file_max FROM valid GROUP BY landing_file),
-wm AS (
-  SELECT f.landing_file, f.first_arrival,
-         max(m.file_max) OVER (ORDER BY f.first_arrival, f.landing_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-           - INTERVAL 10 MINUTE AS watermark
-  FROM files f LEFT JOIN fmax m USING (landing_file)
-),
-placed AS (
-  SELECT v.*, wm.first_arrival, wm.watermark FROM valid v JOIN wm USING (landing_file)
-  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY wm.first_arrival, landing_file, event_ts NULLS FIRST,
-    trade_id NULLS FIRST, account_id NULLS FIRST, symbol NULLS FIRST, side_c NULLS FIRST, quantity NULLS FIRST,
-    price NULLS FIRST, currency NULLS FIRST, event_type NULLS FIRST) = 1
-),
-kept AS (
-  SELECT * FROM placed
-  WHERE watermark IS NULL OR time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE > watermark
-),
-windows AS (
-  SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
-         time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end, symbol,
-         count(*) AS trade_count, sum(trade_value) AS gross_value,
-         sum(CASE WHEN side_c = 'BUY' THEN trade_value ELSE 0 END) AS buy_value,
-         sum(CASE WHEN side_c = 'SELL' THEN trade_value ELSE 0 END) AS sell_value
-  FROM kept GROUP BY 1, 2, 3
-)
-SELECT * FROM windows WHERE window_end <= (SELECT max(event_time) FROM valid) - INTERVAL 10 MINUTE"""

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import trades as TR
+from strata.operators.dedupe import keep_first_per_key
 from strata.streaming import trades as ST
 
 T0 = datetime(2024, 3, 5, 10, 0, 0)
@@ -67,21 +68,38 @@ def test_dedupe_stream_keeps_first_delivery(spark, landed, tmp_path):
     out, ck = str(tmp_path / "dedupe"), str(tmp_path / "ck")
     ST.dedupe_to_table(spark, root, out, ck, max_files_per_trigger=2)
     ST.dedupe_to_table(spark, root, out, ck)
-    expected = TR.keep_first_per_key(raw.where(F.trim("event_id") != ""), ["event_id"],
-                                     [F.col("arrived_at"), F.col("landing_file")])
-    assert _sorted(spark.read.parquet(out)) == _sorted(expected.select(*ST.LANDING_SCHEMA.fieldNames()))
-
-
-def test_gold_stream_matches_replay(spark, landed, tmp_path):
-    root, raw = landed
-    out, ck = str(tmp_path / "gold"), str(tmp_path / "ck")
-    ST.gold_stream(spark, root, out, ck, max_files_per_trigger=1)
-    got = spark.read.parquet(out).select(*TR.GOLD_FIELDS)
-    # the engine filters late rows with the previous micro-batch's watermark
-    assert _sorted(got) == _sorted(TR.replay_stream_metrics(raw, late_lag_batches=1))
-    # with each micro-batch's own watermark, e5 (minute 2, arriving when the watermark is at minute 20) is
-    # dropped; e7 and e8 stay unemitted either way
-    assert TR.replay_stream_metrics(raw).agg(F.sum("trade_count")).first()[0] == 4
+    expected = keep_first_per_key(raw.where(F.trim("event_id") != ""), ["event_id"],
+                                  [F.col("arrived_at"), F.col("landing_file")])
+    assert _sorted(spark.read.parquet(out).select(*ST.LANDING_SCHEMA.fieldNames())) == _sorted(expected.select(*ST.LANDING_SCHEMA.fieldNames()))
+
+
+def test_gold_drops_late_trades_and_holds_back_open_windows(spark, tmp_path):
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "run")
+    for rows in FILES:
+        spark.createDataFrame(rows, ST.LANDING_SCHEMA).coalesce(1).write.mode("append").json(landing)
+        ST.run_trade_stream(spark, landing, base)
+    ST.run_trade_stream(spark, landing, base)  # nothing new landed
+    silver = spark.read.parquet(f"{base}/silver").select("event_id").collect()
+    assert sorted(r.event_id for r in silver) == ["e1", "e2", "e3", "e4", "e5", "e7", "e8"]
+    gold = spark.read.parquet(f"{base}/gold").drop("window_end")
+    # e5 (10:02) comes when the watermark stands at 10:20; e7 and e8 lie in windows that end after 10:40
+    assert _sorted(gold) == [
+        (T0, "AAA", 2, 20.0, 10.0, 10.0),
+        (T0 + timedelta(minutes=10), "AAA", 1, 10.0, 10.0, 0.0),
+        (T0 + timedelta(minutes=30), "BBB", 1, 10.0, 10.0, 0.0),
+    ]
+
+
+def test_a_micro_batch_repeated_after_a_stop_adds_nothing_twice(spark, landed, tmp_path):
+    root, _ = landed
+    out, ck = str(tmp_path / "dedupe"), tmp_path / "ck"
+    ST.dedupe_to_table(spark, root, out, str(ck), max_files_per_trigger=2)
+    before = _sorted(spark.read.parquet(out))
+    last = max((ck / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()  # as if stopped between writing the rows and noting it
+    last.with_name(f".{last.name}.crc").unlink()
+    ST.dedupe_to_table(spark, root, out, str(ck), max_files_per_trigger=2)
+    assert _sorted(spark.read.parquet(out)) == before
 
 
 def test_three_stage_run_matches_batch_jobs(spark, landed, tmp_path):
