@@ -266,6 +266,7 @@ def upserted_fact(landed_rows: DataFrame, dim: DataFrame) -> DataFrame:
     conformed = O.conform_orders(passing)
     shaped = _join_as_of(conformed, dim.select("customer_id", "valid_from", "valid_to", "customer_key"),
                          "customer_id", "order_date", ["customer_key"])
+    M.assert_unique_source(shaped, ["order_id", "_load_date"])
     row = F.struct(
         F.date_format("order_date", "yyyyMMdd").cast("int").alias("order_date_key"),
         "customer_key", "customer_id", "unit_price",
@@ -283,8 +284,14 @@ def upserted_fact(landed_rows: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after upserting every load date's orders, written by date key.
+
+    Fails when a load date holds two rows for one order.
+    """
+    path = run_dir(spark, "upserted_fact") + "/fact"
     rows = order_jobs.landed(spark, data_dir)
-    return upserted_fact(rows, dimension_from(batches(spark, data_dir)))
+    write_partitions(upserted_fact(rows, dimension_from(batches(spark, data_dir))), path, ["order_date_key"])
+    return spark.read.parquet(path).select(*FX.FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -1,12 +1,17 @@
 """A custom streaming source for polled aircraft states, registered under the name ``flight_feed``.
 
-Each poll is one unit of the feed: the offset is the number of polls delivered, polls come in polling
-order, and every poll becomes its own input partition, so executors read polls in parallel. The recorded
-feed is a Parquet dataset of states (one row per state, with ``poll_id`` and ``polled_at``).
+The feed is a folder in which every poll lands whole, as a sub-folder ``poll_id=N`` with Parquet files. The offset is the
+set of polls delivered so far, written as ranges of ids, so a poll that lands late is still delivered, and none is
+delivered twice. Every poll becomes its own input partition; its task reads that folder alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 FLIGHT_SCHEMA = (
@@ -17,6 +22,28 @@ FLIGHT_SCHEMA = (
 FIELDS = [f.strip().split(" ")[0] for f in FLIGHT_SCHEMA.split(",")]
 
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(), "timestamp": pa.timestamp("us", tz="UTC"), "string": pa.string(), "double": pa.float64(),
+    "boolean": pa.bool_(),
+}
+ARROW_SCHEMA = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (f.split() for f in FLIGHT_SCHEMA.split(","))])
+
+
+def id_ranges(ids: Iterable[int]) -> list[list[int]]:
+    """Sorted, closed ranges that hold exactly the given ids."""
+    ranges: list[list[int]] = []
+    for i in sorted(ids):
+        if ranges and i == ranges[-1][1] + 1:
+            ranges[-1][1] = i
+        else:
+            ranges.append([i, i])
+    return ranges
+
+
+def ids_in(ranges: list[list[int]]) -> set[int]:
+    return {i for low, high in ranges for i in range(low, high + 1)}
+
+
 class PollPartition(InputPartition):
     def __init__(self, poll_id: int):
         self.poll_id = poll_id
@@ -24,31 +51,30 @@ class PollPartition(InputPartition):
 
 class FlightFeedReader(DataSourceStreamReader):
     def __init__(self, path: str):
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
         self.path = path
-        polls = ds.dataset(path, format="parquet").to_table(columns=["poll_id", "polled_at"])
-        first = polls.group_by("poll_id").aggregate([("polled_at", "min")])
-        order = pc.sort_indices(first, sort_keys=[("polled_at_min", "ascending"), ("poll_id", "ascending")])
-        self.polls = [int(p) for p in pc.take(first["poll_id"], order).to_pylist()]
 
     def initialOffset(self) -> dict:
-        return {"polls": 0}
+        return {"polls": []}
 
     def latestOffset(self) -> dict:
-        return {"polls": len(self.polls)}
-
-    def partitions(self, start: dict, end: dict):
-        return [PollPartition(p) for p in self.polls[start["polls"]:end["polls"]]]
-
-    def read(self, partition: PollPartition):
-        import pyarrow.dataset as ds
-
-        table = ds.dataset(self.path, format="parquet").to_table(
-            columns=FIELDS, filter=ds.field("poll_id") == partition.poll_id)
-        for row in table.to_pylist():
-            yield tuple(row[f] for f in FIELDS)
+        files, root = pafs.FileSystem.from_uri(self.path)
+        names = [f.base_name for f in files.get_file_info(pafs.FileSelector(root))]
+        return {"polls": id_ranges(int(n.removeprefix("poll_id=")) for n in names if n.startswith("poll_id="))}
+
+    def partitions(self, start: dict, end: dict) -> list[PollPartition]:
+        return [PollPartition(i) for i in sorted(ids_in(end["polls"]) - ids_in(start["polls"]))]
+
+    def read(self, partition: PollPartition) -> Iterator[pa.RecordBatch]:
+        files, root = pafs.FileSystem.from_uri(self.path)
+        folder = pafs.FileSelector(f"{root}/poll_id={partition.poll_id}")
+        for found in files.get_file_info(folder):
+            if not found.path.endswith(".parquet"):
+                continue
+            with files.open_input_file(found.path) as source:
+                for batch in pq.ParquetFile(source).iter_batches():
+                    ids = pa.repeat(pa.scalar(partition.poll_id, pa.int64()), batch.num_rows)
+                    columns = [ids if f.name == "poll_id" else batch.column(f.name).cast(f.type) for f in ARROW_SCHEMA]
+                    yield pa.RecordBatch.from_arrays(columns, schema=ARROW_SCHEMA)
 
     def commit(self, end: dict) -> None:
         pass
