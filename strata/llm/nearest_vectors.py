@@ -7,6 +7,7 @@ a border also to the lists beyond it. A query reads the lists whose centroids ar
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ from strata.session import read_table, ship_package
 SAMPLE = 20_000
 #: Vectors of one list, about, until the sample allows no more lists.
 LIST_SIZE = 200
+#: A query reads up to this share of the lists, and up to ``LEAST_READ`` where that is more. Vectors that are all about
+#: equally far apart need it: a fixed number of lists finds ever fewer of the nearest as the table grows.
+READ_SHARE, LEAST_READ = 0.2, 48
 #: Lists beyond these sizes are searched in parts.
 PART_VECTORS, PART_QUERIES = 20_000, 2_000
 
@@ -58,8 +62,13 @@ class Centroids:
         """Up to ``width`` near centroids of each vector, nearest first, with distances: a walk along the graph.
 
         All vectors walk together; each step looks at the neighbours of the best found so far, until none is better.
+        Where one step would look at as many centroids as there are, all are compared instead.
         """
         width = min(width, len(self.points))
+        if width * self.graph.shape[1] >= len(self.points):
+            away = _squares(vectors, self.points)
+            order = np.argsort(away, axis=1, kind="stable")[:, :width]
+            return order, np.sqrt(np.take_along_axis(away, order, axis=1))
         found = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
         best = None
         while True:
@@ -125,7 +134,7 @@ def _compare(neighbours: int):
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, neighbours: int = 10, spread: float = 1.1, reach: float = 1.6, lists: int = 48
+    vectors: DataFrame, queries: DataFrame, neighbours: int = 10, spread: float = 1.1, reach: float = 1.6, share: float = READ_SHARE
 ) -> DataFrame:
     """The nearest ``vectors(vec_id, embedding)`` of each of the ``queries``, which have the same columns.
 
@@ -133,7 +142,7 @@ def nearest_vectors(
     to the smaller vec_id. A query's own vec_id is no neighbour. Vectors that are null, zero, of another length than
     most, or hold null or non-finite components take no part, nor do rows without an id; repeated ids count once.
     ``spread`` and ``reach`` are how much farther than the nearest centroid the other lists of a vector and of a query
-    may be, ``lists`` how many a query reads at most.
+    may be, ``share`` the part of all lists that a query reads at most, if that is more than ``LEAST_READ``.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -153,6 +162,7 @@ def nearest_vectors(
     sample = _matrix(sample.column("vector").combine_chunks())
     clusters = max(1, min(common["count"] // LIST_SIZE, len(sample) // 8))
     centroids = Centroids.fit(sample, clusters)
+    lists = max(LEAST_READ, math.ceil(share * len(centroids.points)))
     schema = "list int, id long, vector array<double>"
     postings = written(points.where(same).mapInArrow(_to_lists(centroids, spread, 4), schema), "vector-lists")
     asked = written(usable(queries).where(same).mapInArrow(_to_lists(centroids, reach, lists), schema), "vector-queries")

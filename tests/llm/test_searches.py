@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from strata.llm import nearest_vectors as nearest_vectors_module
 from strata.llm.nearest_vectors import nearest_vectors
 from strata.llm.text_search import build_index, search
 
@@ -37,6 +38,21 @@ def test_recall_of_vector_search(spark):
     assert [i for _, i in near[0]] == list(range(1000, 1010))
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors_module, "LIST_SIZE", 8)
+    points = np.random.default_rng(5).normal(size=(8000, 24))  # no clusters: all about equally far apart
+    frame = spark.createDataFrame([(i, p.tolist(), None) for i, p in enumerate(points)], VECTORS)
+    near = {}
+    for r in nearest_vectors(frame, frame.where("vec_id % 100 = 0")).collect():
+        near.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, 8000, 100):
+        away = ((points - points[query]) ** 2).sum(axis=1)
+        away[query] = np.inf
+        hits += len(near[query] & set(np.argsort(away)[:10].tolist()))
+    assert hits >= 0.95 * 800
+
+
 def test_vector_search_in_small_tables(spark):
     frame = spark.createDataFrame([(1, [1.0, 0.0], None), (2, [0.0, 1.0], None), (2, [0.0, 1.0], None)], VECTORS)
     assert [tuple(r)[:3] for r in nearest_vectors(frame, frame.where("vec_id = 1")).collect()] == [(1, 1, 2)]
