@@ -116,8 +116,12 @@ def _compare(neighbours: int):
         if queries.num_rows and vectors.num_rows:
             points = _matrix(vectors.column("vector").combine_chunks())
             ids = vectors.column("id").to_numpy()
+            order = np.argsort(ids, kind="stable")
+            points = points[order]
+            ids, starts = np.unique(ids[order], return_index=True)
             for query, at in zip(queries.column("id").to_pylist(), _matrix(queries.column("vector").combine_chunks())):
-                away = np.sqrt(((points - at) ** 2).sum(axis=1))
+                # Repeated ids count once, at their nearest, so that copies take no other neighbour's place.
+                away = np.minimum.reduceat(np.sqrt(((points - at) ** 2).sum(axis=1)), starts)
                 away[ids == query] = np.inf
                 if len(away) > neighbours:
                     limit = np.partition(away, neighbours - 1)[neighbours - 1]

@@ -59,6 +59,13 @@ def test_vector_search_in_small_tables(spark):
     assert nearest_vectors(frame.limit(0), frame).count() == 0
 
 
+def test_copies_of_a_vector_take_one_place(spark):
+    rows = [(1, [1.0, 0.0], None)] + [(2, [1.0, 0.1], None)] * 15 + [(i, [1.0, i / 10], None) for i in range(3, 14)]
+    frame = spark.createDataFrame(rows, VECTORS)
+    found = nearest_vectors(frame, frame.where("vec_id = 1")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(2, 12))
+
+
 def test_text_search_equals_scoring_every_document(spark):
     random.seed(6)
     words = [f"t{int(random.paretovariate(0.7))}" for _ in range(60_000)]
