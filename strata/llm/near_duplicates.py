@@ -34,8 +34,6 @@ from strata.session import read_table, ship_package
 WIDTH = 5
 MINIMA = 64
 LEVELS = 4
-#: Share of equal minima from which a pair is confirmed on the full sets: five deviations below a similarity of 0.85.
-SKETCH_FLOOR = 0.62
 #: Nodes up to this size branch no further.
 SMALL_NODE = 200
 #: Nodes that no level splits are dealt out in parts of about this size, differently in each tree.
@@ -111,29 +109,37 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def sketch_floor(percent: int) -> int:
+    """Equal minima from which a pair is confirmed on the full sets: five deviations below a similarity of ``percent``."""
+    similarity = percent / 100
+    return max(1, math.floor(MINIMA * similarity - 5 * math.sqrt(MINIMA * similarity * (1 - similarity))))
+
+
 def _matrix(sketches: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), dtype=np.uint32).reshape(-1, MINIMA)
 
 
-def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node, links between its documents with similar sketches and the first of their group."""
-    a: list[bytes] = []
-    b: list[bytes] = []
-    for run in sorted_runs(batches, "node"):
-        if run.num_rows < 2:
-            continue
-        sketches = _matrix(run.column("sketch"))
-        floor = SKETCH_FLOOR * MINIMA
-        group = linked_groups(len(sketches), lambda i, rest: (sketches[rest] == sketches[i]).sum(axis=1) >= floor)
-        ids = run.column("set_id").to_pylist()
-        for i, first in enumerate(group.tolist()):
-            if i != first:
-                a.append(ids[i])
-                b.append(ids[first])
-        if len(a) > 50_000:
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
-            a, b = [], []
-    yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
+def _compare_nodes(floor: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each node, links between its documents with similar sketches and the first of their group."""
+        a: list[bytes] = []
+        b: list[bytes] = []
+        for members in sorted_runs(batches, "node"):
+            if members.num_rows < 2:
+                continue
+            sketches = _matrix(members.column("sketch"))
+            group = linked_groups(len(sketches), lambda i, rest: (sketches[rest] == sketches[i]).sum(axis=1) >= floor)
+            ids = members.column("set_id").to_pylist()
+            for i, first in enumerate(group.tolist()):
+                if i != first:
+                    a.append(ids[i])
+                    b.append(ids[first])
+            if len(a) > 50_000:
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
+                a, b = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
+
+    return run
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -146,7 +152,7 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort(-common, kind="stable")  # texts that the others were made from come first and link the most
     sizes = np.array([len(sets[i]) for i in order])
     sketches = sketches[order]
-    floor = SKETCH_FLOOR * MINIMA
+    floor = sketch_floor(percent)
 
     def links(i: int, rest: np.ndarray) -> np.ndarray:
         hit = np.zeros(len(rest), dtype=bool)
@@ -185,9 +191,9 @@ def _confirm(percent: int):
     return run
 
 
-def _candidate_links(classes: DataFrame, recall: float, similarity: float) -> DataFrame:
+def _candidate_links(classes: DataFrame, recall: float, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that meet in a node of some tree and have similar sketches."""
-    trees = max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**LEVELS)))
+    trees = max(1, math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** LEVELS)))
     if trees * LEVELS > MINIMA:
         raise ValueError(f"a recall of {recall} takes {trees} trees; the sketches serve {MINIMA // LEVELS}")
 
@@ -221,7 +227,7 @@ def _candidate_links(classes: DataFrame, recall: float, similarity: float) -> Da
         nodes.join(classes.select("set_id", "sketch"), "set_id")
         .repartition("node")
         .sortWithinPartitions("node")
-        .mapInArrow(_compare_nodes, "a binary, b binary")
+        .mapInArrow(_compare_nodes(sketch_floor(percent)), "a binary, b binary")
     )
 
 
@@ -253,7 +259,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, recall: float = 0.9
         ),
         "near-duplicate-classes",
     )
-    clusters = connected_components(_candidate_links(classes, recall, percent / 100), "near-duplicate-clusters")
+    clusters = connected_components(_candidate_links(classes, recall, percent), "near-duplicate-clusters")
     clusters = written(
         clusters.join(classes.select(F.col("set_id").alias("node"), "row_hash", "n_shingles"), "node"),
         "near-duplicate-clusters",

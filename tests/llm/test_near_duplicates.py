@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import drop_near_duplicates
 from strata.llm.near_duplicates import deduplicated, near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, component_id string"
@@ -55,5 +56,16 @@ def test_one_row_of_each_group_stays_whole(spark):
     )
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    rows = []
+    for n in range(40):
+        words = [f"w{n}x{i}" for i in range(204)]
+        rows.append((2 * n, " ".join(words), "a", None))
+        words[50] = words[100] = words[150] = words[180] = "other"  # 180 of 220 shingles stay common: 82 percent
+        rows.append((2 * n + 1, " ".join(words), "a", None))
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 80, 2))
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
