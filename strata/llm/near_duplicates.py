@@ -36,7 +36,7 @@ MINIMA = 64
 LEVELS = 4
 #: Nodes up to this size branch no further.
 SMALL_NODE = 200
-#: Nodes that no level splits are dealt out in parts of about this size, differently in each tree.
+#: Nodes that no level splits are dealt out in parts of about this size, and every two parts are compared.
 LARGE_NODE = 10_000
 #: Shingles that one task holds at a time when it confirms links.
 BLOCK_SHINGLES = 20_000_000
@@ -211,9 +211,15 @@ def _candidate_links(classes: DataFrame, recall: float, percent: int) -> DataFra
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members = written(members.join(sizes, "node"), "near-duplicate-nodes")
         last = level == LEVELS
-        part = F.pmod(F.xxhash64("set_id", "tree"), F.ceil(F.col("size") / LARGE_NODE))
         leaf = members if last else members.where(F.col("size") <= SMALL_NODE)
-        leaves.append(leaf.select("set_id", F.xxhash64("node", part).alias("node") if last else F.col("node")))
+        if last:
+            parts = F.ceil(F.col("size") / LARGE_NODE)
+            part = F.pmod(F.xxhash64("set_id", "tree"), parts)
+            other = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+            leaf = leaf.select("set_id", "node", part.alias("part"), other.alias("other")).select(
+                "set_id", F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node")
+            )
+        leaves.append(leaf.select("set_id", "node"))
         members = members.where(F.col("size") > SMALL_NODE)
         if last or members.isEmpty():
             break

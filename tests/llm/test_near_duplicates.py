@@ -3,6 +3,7 @@
 import random
 
 from corpus_pipeline import drop_near_duplicates
+from strata.llm import near_duplicates as near_duplicates_module
 from strata.llm.near_duplicates import deduplicated, near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, component_id string"
@@ -67,5 +68,16 @@ def test_pipeline_drops_copies_from_80_percent_on(spark):
     assert sorted(r.doc_id for r in kept) == list(range(0, 80, 2))
 
 
+def test_texts_in_different_parts_of_a_large_node_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "SMALL_NODE", 1)
+    monkeypatch.setattr(near_duplicates_module, "LARGE_NODE", 1)
+    rows = []
+    for n in range(40):
+        text = " ".join(f"w{n}x{i}" for i in range(2000))
+        rows += [(2 * n, text, None, None), (2 * n + 1, text + " more", None, None)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), recall=0.5)  # a single tree
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(80)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
