@@ -28,7 +28,7 @@ _LOOSE_SPACE = regex.compile(r" (?:\s|$)")
 KEPT_WORDS = 300_000
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """Characters that stand for bytes in the vocabulary: printable ones for themselves, the others from U+0100 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
@@ -40,7 +40,7 @@ class TokenAutomaton:
 
     def __init__(self, definition: bytes) -> None:
         stored = json.loads(definition)
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         ids = stored["model"]["vocab"]
         self.labels: dict[int, bytes] = {i: bytes(symbols[c] for c in token) for token, i in ids.items()}
         self.tokens = {label: i for i, label in self.labels.items()}
