@@ -12,9 +12,9 @@ import functools
 import hashlib
 import json
 import os
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -32,14 +32,14 @@ from strata.session import read_table, ship_package
 
 #: Pairs whose counts every task holds, the most frequent ones; the others are joined.
 KNOWN_PAIRS = 1 << 20
-KEPT_WORDS = 150_000
+KEPT_WORDS = 200_000
 #: Both tokenizers begin a token at a space before a word, but not at spaces like these.
 _LOOSE_SPACE = regex.compile(r"^ | (?=\s|$)|▁")
 
 
 def shared_cuts(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
     """Numbers of ``a`` and ``b`` tokens up to each offset where both have a token end; both reach the same last one."""
-    cuts = []
+    cuts: list[tuple[int, int]] = []
     todo = [(0, len(a_ends), 0, len(b_ends))]
     while todo:
         a_from, a_to, b_from, b_to = todo.pop()
@@ -55,25 +55,22 @@ def shared_cuts(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
     return cuts
 
 
-def overlaps(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int]]:
+def overlaps(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
     """Positions of all pairs of tokens whose byte ranges overlap."""
-    i = j = 0
-    while i < len(a_ends) and j < len(b_ends):
-        yield i, j
-        a, b = a_ends[i], b_ends[j]
-        i += a <= b
-        j += b <= a
+    found = []
+    j = 0
+    for i, end in enumerate(a_ends):
+        found.append((i, j))
+        while b_ends[j] < end:
+            j += 1
+            found.append((i, j))
+        j += b_ends[j] == end
+    return found
 
 
-@dataclass
-class Piece:
-    """What the alignment of a stretch of text adds to that of the whole."""
-
-    n_a: int
-    n_b: int
-    groups: str
-    n_groups: int
-    pairs: bytes
+#: What the alignment of a stretch of text adds to that of the whole: numbers of tokens of both kinds and of groups, the
+#: groups as text, and the linked pairs. A plain tuple, which Python's garbage collector need not visit.
+Piece = tuple[int, int, int, str, bytes]
 
 
 class Aligner:
@@ -90,22 +87,23 @@ class Aligner:
             bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))
         ]
-        self.kept: dict[str, Piece | None] = {}
+        self.names = [str(i) for i in range(max(len(self.b_labels), *self.a_labels) + 1)]
+        #: Aligned words: those met lately, and those from before, which are dropped when the first are many.
+        self.recent: dict[str, Piece] = {}
+        self.older: dict[str, Piece] = {}
 
-    def piece(self, text: str) -> Piece | None:
-        """Alignment of a stretch that begins with a space which is not in ``text``; None if the bytes differ."""
-        a, b = self.first.encode_ordinary(" " + text), self.second.encode(text, num_threads=1)
+    def piece(self, text: str, a: list[int], b: list[int]) -> Piece | None:
+        """Align the tokens of a stretch that begins with a space, which is not in ``text``; None if their bytes differ."""
         a_labels, b_labels = [self.a_labels[i] for i in a], [self.b_labels[i] for i in b]
-        spelled = b" " + text.encode()
-        if b"".join(a_labels) != spelled or b"".join(b_labels) != spelled:
+        if not b"".join(a_labels) == b"".join(b_labels) == b" " + text.encode():
             return None
         a_ends, b_ends = list(accumulate(map(len, a_labels))), list(accumulate(map(len, b_labels)))
-        groups, i, j = [], 0, 0
+        names, groups, i, j = self.names, [], 0, 0
         for a_to, b_to in shared_cuts(a_ends, b_ends):
-            groups.append(f"{','.join(map(str, a[i:a_to]))}|{','.join(map(str, b[j:b_to]))}")
+            groups.append(",".join([names[i] for i in a[i:a_to]]) + "|" + ",".join([names[j] for j in b[j:b_to]]))
             i, j = a_to, b_to
-        pairs = np.array([a[i] << 32 | b[j] for i, j in overlaps(a_ends, b_ends)], dtype=np.int64)
-        return Piece(len(a), len(b), ";".join(groups), len(groups), pairs.tobytes())
+        pairs = array("q", [a[i] << 32 | b[j] for i, j in overlaps(a_ends, b_ends)])
+        return len(a), len(b), len(groups), ";".join(groups), pairs.tobytes()
 
     def align(self, text: str | None) -> list[Piece]:
         """Pieces that together align a text; none if it is empty or a tokenizer changes its bytes.
@@ -115,19 +113,23 @@ class Aligner:
         """
         if not text:
             return []
-        kept, found = self.kept, []
-        for word in [text] if _LOOSE_SPACE.search(text) else text.split(" "):
-            piece = kept.get(word)
+        words = [text] if _LOOSE_SPACE.search(text) else text.split(" ")
+        recent, older = self.recent, self.older
+        if len(recent) > KEPT_WORDS:
+            self.recent, self.older = recent, older = {}, recent
+        missing = []
+        for word in {word for word in words if word not in recent}:
+            if word in older:
+                recent[word] = older[word]
+            else:
+                missing.append(word)
+        new: dict[str, Piece] = {}
+        for word, b in zip(missing, self.second.encode(missing, num_threads=1) if missing else []):
+            piece = self.piece(word, self.first.encode_ordinary(" " + word), b)
             if piece is None:
-                piece = self.piece(word)
-                if piece is None:
-                    return []
-                if len(word) < 60:
-                    if len(kept) > KEPT_WORDS:
-                        kept.clear()
-                    kept[word] = piece
-            found.append(piece)
-        return found
+                return []
+            (recent if len(word) < 60 else new)[word] = piece
+        return [recent.get(word) or new[word] for word in words] if new else [recent[word] for word in words]
 
 
 @functools.lru_cache(maxsize=1)
@@ -145,11 +147,11 @@ def _align(byte_level: bytes, pieces: bytes):
                 columns: list[list] = [[] for _ in range(7)]
                 for text in part.column("text").to_pylist():
                     found = aligner.align(text)
-                    pairs, times = np.unique(np.frombuffer(b"".join([p.pairs for p in found]), np.int64), return_counts=True)
-                    groups = ";".join([p.groups for p in found])
+                    n_a, n_b, n_groups, groups, linked = zip(*found) if found else ((), (), (), (), ())
+                    pairs, times = np.unique(np.frombuffer(b"".join(linked), np.int64), return_counts=True)
                     values = (
-                        sum([p.n_a for p in found]), sum([p.n_b for p in found]), sum([p.n_groups for p in found]),
-                        int(times.sum()), hashlib.sha256(groups.encode()).hexdigest() if found else "",
+                        sum(n_a), sum(n_b), sum(n_groups), int(times.sum()),
+                        hashlib.sha256(";".join(groups).encode()).hexdigest() if found else "",
                         pairs.tobytes(), times.astype(np.int32).tobytes(),
                     )
                     for column, value in zip(columns, values):

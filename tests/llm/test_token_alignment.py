@@ -28,7 +28,7 @@ def test_cuts_are_all_common_ends():
         assert shared_cuts(a, b) == [(a.index(x) + 1, b.index(x) + 1) for x in a if x in b]
         spans = [list(zip([0, *ends], ends)) for ends in (a, b)]
         links = [(i, j) for i, (s, e) in enumerate(spans[0]) for j, (t, f) in enumerate(spans[1]) if s < f and t < e]
-        assert list(overlaps(a, b)) == links
+        assert overlaps(a, b) == links
 
 
 def _expected(texts, files):
