@@ -33,14 +33,14 @@ def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
         return None  # the folder holds no file yet
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], rebalance: bool = True) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite by path).
 
     Rows are rebalanced on the partition columns first; adaptive execution splits a partition value that
-    holds a large share of the rows over several tasks instead of one.
+    holds a large share of the rows over several tasks instead of one. Batches that fill few partitions can go without.
     """
     (
-        df.hint("rebalance", *partition_cols)
+        (df.hint("rebalance", *partition_cols) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
