@@ -6,8 +6,8 @@ the open version ends at 9999-12-31.
 
 Two equal ways to build the dimension:
 
-* ``scd2_merge`` applies one batch to the current dimension (one full outer join of open versions and the
-  batch; each joined row explodes into the one or two rows it produces). Used batch by batch.
+* ``apply_batch`` tells which versions a batch closes and which are open after it. Used batch by batch; closed versions
+  are never read or written again.
 * ``scd2_rebuild`` derives every version from all batches in one pass: a version starts wherever a key's
   hash differs from its previous appearance. Used to backfill or to verify the incremental table.
 """
@@ -50,72 +50,36 @@ def prepare_batch(rows: DataFrame, tracked: Sequence[str] = TRACKED, date_col: s
     return picked.select(date_col, KEY, *TYPE1, *TRACKED, change_hash(*tracked).alias("row_hash"))
 
 
+DIM_SCHEMA = (
+    "customer_key bigint, customer_id string, full_name string, email string, city string, region string, "
+    "segment string, valid_from date, valid_to date, is_current boolean, row_hash string"
+)
+
+
 def empty_dimension(spark: SparkSession) -> DataFrame:
-    schema = (
-        "customer_key bigint, customer_id string, full_name string, email string, city string, region string, "
-        "segment string, valid_from date, valid_to date, is_current boolean, row_hash string"
-    )
-    return spark.createDataFrame([], schema)
-
-
-def _version(prefix: str, valid_from: Column, valid_to: Column, current: Column, type1_from: str) -> Column:
-    return F.struct(
-        F.col(f"{type1_from}.full_name").alias("full_name"),
-        F.col(f"{type1_from}.email").alias("email"),
-        *[F.col(f"{prefix}.{c}").alias(c) for c in TRACKED],
-        valid_from.alias("valid_from"),
-        valid_to.alias("valid_to"),
-        current.alias("is_current"),
-        F.col(f"{prefix}.row_hash").alias("row_hash"),
-    )
+    return spark.createDataFrame([], DIM_SCHEMA)
 
 
-def scd2_merge(dimension: DataFrame, batch: DataFrame, effective_date: str) -> tuple[DataFrame, DataFrame]:
-    """Apply one prepared batch effective on ``effective_date``. Returns (new dimension, outcome counts).
+def apply_batch(open_versions: DataFrame, batch: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The versions that a prepared batch dated ``on`` closes, and all open versions after it.
 
-    new: open a version. changed (hash differs): close the open version at the effective date and open a
-    new one; a change on the day the open version started replaces it instead of leaving an empty version.
-    unchanged: overwrite full_name and email on the open version. absent: untouched. Re-applying a batch
-    changes nothing, and neither does one dated before the latest version.
+    Open versions must be older than the batch. Each customer has at most one of them and one row in the batch; grouping
+    by customer brings the two together. A row with another hash, or of a new customer, opens a version; one with the
+    same hash passes on its name and email.
     """
-    latest = dimension.agg(F.max("valid_from")).first()[0]
-    if latest is not None and latest.isoformat() > effective_date:
-        batch = batch.limit(0)
-    eff = F.lit(effective_date).cast("date")
-    open_rows = dimension.where(F.col("is_current")).alias("o")
-    closed_rows = dimension.where(~F.col("is_current"))
-    b = batch.select(KEY, *TYPE1, *TRACKED, "row_hash").alias("b")
-    joined = open_rows.join(b, F.col(f"o.{KEY}") == F.col(f"b.{KEY}"), "full_outer")
-    outcome = (
-        F.when(F.col(f"o.{KEY}").isNull(), F.lit("new"))
-        .when(F.col(f"b.{KEY}").isNull(), F.lit("absent"))
-        .when(F.col("o.row_hash") != F.col("b.row_hash"), F.lit("changed"))
-        .otherwise(F.lit("unchanged"))
-    )
-    keep_open = _version("o", F.col("o.valid_from"), F.col("o.valid_to"), F.lit(True), "o")
-    overwrite = _version("o", F.col("o.valid_from"), F.col("o.valid_to"), F.lit(True), "b")
-    close = _version("o", F.col("o.valid_from"), eff, F.lit(False), "o")
-    opened = _version("b", eff, open_end(), F.lit(True), "b")
-    same_day = F.col("o.valid_from") >= eff
-    versions = (
-        F.when(outcome == "new", F.array(opened))
-        .when(outcome == "absent", F.array(keep_open))
-        .when(outcome == "unchanged", F.array(overwrite))
-        .when(same_day, F.array(opened))
-        .otherwise(F.array(close, opened))
-    )
-    staged = joined.select(
-        F.coalesce(F.col(f"o.{KEY}"), F.col(f"b.{KEY}")).alias(KEY),
-        outcome.alias("_outcome"),
-        F.explode(versions).alias("v"),
-    )
-    merged = staged.select(KEY, "v.*")
-    merged = merged.select(surrogate_key(KEY, "valid_from").alias("customer_key"), *DIM_COLUMNS[1:])
-    result = merged.unionByName(closed_rows.select(*DIM_COLUMNS))
-    counts = staged.groupBy().agg(
-        *[F.count_distinct(F.when(F.col("_outcome") == o, F.col(KEY))).alias(o) for o in ("new", "changed", "unchanged", "absent")]
-    )
-    return result, counts
+    day = F.lit(on).cast("date")
+    held = open_versions.select(KEY, F.struct(*DIM_COLUMNS).alias("held"))
+    sent = batch.select(KEY, F.struct(*TYPE1, *TRACKED, "row_hash").alias("sent"))
+    met = held.unionByName(sent, allowMissingColumns=True).groupBy(KEY).agg(F.max("held").alias("held"), F.max("sent").alias("sent"))
+    opens = F.coalesce(F.col("held.row_hash") != F.col("sent.row_hash"), F.col("held").isNull())
+    closed = met.where(opens & F.col("held").isNotNull()).select("held.*").withColumns({"valid_to": day, "is_current": F.lit(False)})
+    taken = {c: F.col("sent").isNotNull() for c in TYPE1} | {c: opens for c in (*TRACKED, "row_hash")}
+    current = met.select(
+        KEY,
+        F.when(opens, day).otherwise(F.col("held.valid_from")).alias("valid_from"),
+        *[F.when(new, F.col(f"sent.{c}")).otherwise(F.col(f"held.{c}")).alias(c) for c, new in taken.items()],
+    ).withColumns({"customer_key": surrogate_key(KEY, "valid_from"), "valid_to": open_end(), "is_current": F.lit(True)})
+    return closed, current.select(*DIM_COLUMNS)
 
 
 def scd2_rebuild(prepared: DataFrame, date_col: str = "batch_date") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import join_as_of
@@ -25,6 +25,56 @@ def build_fact(silver: DataFrame, dimension: DataFrame, loaded_at: Column | None
     )
 
 
+def fact_changes(conformed: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Fact rows with the load date that brings them: what each date inserts or updates."""
+    dates = conformed.select("order_id", "_load_date", "customer_id", "order_date", "quantity", "unit_price", "line_amount", "status")
+    found = join_as_of(dates, dimension, "customer_id", "order_date", ["customer_key"])
+    return found.select(
+        F.date_format("order_date", "yyyyMMdd").cast("int").alias("order_date_key"),
+        "customer_key", "customer_id", "order_id", "quantity", "unit_price", "line_amount",
+        F.coalesce(F.col("status") == "cancelled", F.lit(False)).alias("is_cancelled"), "_load_date",
+    )
+
+
+def merged_changes(changes: DataFrame) -> DataFrame:
+    """The fact after upserting ``fact_changes`` in date order.
+
+    An order keeps the date key, customer and price of its first load date; its last one gives cancellation, quantity
+    and amount. Raises an error when a load date has two rows for one order.
+    """
+    fixed = F.struct("order_date_key", "customer_key", "customer_id", "unit_price")
+    latest = F.struct("is_cancelled", "quantity", "line_amount")
+    merged = changes.groupBy("order_id").agg(
+        F.min_by(fixed, F.col("_load_date")).alias("first"), F.max_by(latest, F.col("_load_date")).alias("last"),
+        F.count("*").alias("rows"), F.size(F.collect_set("_load_date")).alias("dates"),
+    )
+    twice = F.raise_error(F.concat(F.lit("several source rows match one target row: order "), F.col("order_id")))
+    quantity = F.when(F.col("rows") == F.col("dates"), F.col("last.quantity")).otherwise(twice.cast("int"))
+    return merged.select(
+        "first.order_date_key", "first.customer_key", "first.customer_id", "order_id", quantity.alias("quantity"),
+        "first.unit_price", "last.line_amount", "last.is_cancelled", F.current_timestamp().alias("_loaded_at"),
+    )
+
+
+def upsert_log(changes: DataFrame) -> DataFrame:
+    """What the upsert of each load date did, and the state of the fact after it, from ``fact_changes`` of all dates."""
+    earlier = Window.partitionBy("order_id").orderBy("_load_date")
+    before = F.lag(F.struct("is_cancelled", "line_amount")).over(earlier)
+    steps = changes.withColumn("before", before).groupBy("_load_date").agg(
+        F.count_if(F.col("before").isNull()).alias("inserted_orders"),
+        F.count_if(F.col("before").isNotNull()).alias("updated_orders"),
+        F.sum(F.col("is_cancelled").cast("long") - F.coalesce(F.col("before.is_cancelled").cast("long"), F.lit(0))).alias("cancelled"),
+        F.count_if(F.col("before").isNull() & F.col("customer_key").isNull()).alias("unresolved"),
+        F.sum(F.coalesce("line_amount", F.lit(0)) - F.coalesce("before.line_amount", F.lit(0))).alias("amount"),
+    )
+    so_far = Window.orderBy("_load_date").rowsBetween(Window.unboundedPreceding, 0)  # a row per load date
+    return steps.select(
+        "_load_date", "inserted_orders", "updated_orders", F.sum("inserted_orders").over(so_far).alias("fact_rows"),
+        F.sum("cancelled").over(so_far).alias("cancelled_orders"), F.sum("unresolved").over(so_far).alias("unresolved_orders"),
+        F.sum("amount").over(so_far).cast("decimal(28,2)").alias("fact_amount"),
+    )
+
+
 def rowcount_check(silver: DataFrame, fact: DataFrame) -> DataFrame:
     """Silver rows, fact rows, distinct fact orders and facts without a resolved customer version.
 

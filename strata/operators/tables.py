@@ -21,6 +21,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path`` whose writes were finished, in order; none if there is no ``path``."""
+    jvm = spark.sparkContext._jvm
+    parent = jvm.org.apache.hadoop.fs.Path(path)
+    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(parent)] if files.exists(parent) else []
+    return sorted(name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing with rows was ever written there."""
     if not path_exists(spark, path):
@@ -90,9 +99,11 @@ def replace_rows_by_key(
     """Upsert ``batch`` (one row per ``key``) into a table partitioned by ``partition_col``.
 
     Only partitions that hold an old or a new version of a batch key are rewritten; a partition left
-    without rows is cleared. Running the same batch again leaves the table unchanged.
+    without rows is cleared. Running the same batch again leaves the table unchanged, and so does an empty batch.
     """
     current = read_parquet_if_any(spark, target_path)
+    if batch.isEmpty():
+        return batch if current is None else current
     if current is None:
         write_partitions(batch, target_path, [partition_col])
         return spark.read.parquet(target_path)

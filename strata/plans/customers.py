@@ -1,12 +1,13 @@
 """Customer dimension, versioned customer table and the sales fact built on them.
 
-The dimension job applies weekly batches in date order with ``scd2_merge`` and writes the dimension after
-each batch. Jobs that only read the finished dimension derive it with ``scd2_rebuild``, which returns the
+The dimension job applies weekly batches in date order and writes the versions that each opens and closes. Jobs that only read the finished dimension derive it with ``scd2_rebuild``, which returns the
 same versions in one distributed pass.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from strata.operators import orders as O
 from strata.operators import snapshots as S
 from strata.operators.joins import join_as_of as _join_as_of
 from strata.operators.joins import missing_current
-from strata.operators.tables import write_partitions
+from strata.operators.tables import finished_parts, write_partitions
 from strata.plans import orders as order_jobs
 from strata.plans.duck import iso_timestamp as _iso
 from strata.session import ensure_utc, read_table, run_dir
@@ -54,36 +55,45 @@ def check_dimension(dim: DataFrame) -> None:
         raise DimensionCheckError("dimension has keys without one current version or with overlapping versions")
 
 
-def apply_batches(spark: SparkSession, rows: DataFrame, dim_root: str, start: DataFrame | None = None,
-                  through: str | None = None, after: str | None = None, check: bool = True) -> DataFrame:
-    """Apply batches in date order (optionally only those after ``after`` and up to ``through``).
+def stored_dimension(spark: SparkSession, root: str, through: str | None = None) -> DataFrame:
+    """The dimension below ``root`` after its last applied batch, or after the last one dated up to ``through``.
 
-    Batch rows are prepared once (one row per key and batch date) and written next to the dimension; each
-    batch then merges into the dimension, which is written after the batch and read back, keeping every
-    merge's plan small. The finished dimension is checked for one current version per key and no overlaps.
+    ``open`` holds the open versions after each batch, ``closed`` those that each batch closed.
     """
-    prepared = D.prepare_batch(rows)
-    if through is not None:
-        prepared = prepared.where(F.col("batch_date") <= F.lit(through).cast("date"))
-    if after is not None:
-        prepared = prepared.where(F.col("batch_date") > F.lit(after).cast("date"))
-    dim = start if start is not None else D.empty_dimension(spark)
-    dates = sorted(r[0] for r in rows.select("batch_date").distinct().collect()
-                   if (through is None or r[0].isoformat() <= through) and (after is None or r[0].isoformat() > after))
-    if not dates:
-        return dim
-    stage = f"{dim_root}/_prepared/{dates[0].isoformat()}"
-    prepared.write.mode("overwrite").partitionBy("batch_date").parquet(stage)
-    prepared = spark.read.parquet(stage)
-    for d in dates:
-        batch = prepared.where(F.col("batch_date") == F.lit(d))
-        merged, _ = D.scd2_merge(dim, batch, d.isoformat())
-        path = f"{dim_root}/batch_date={d.isoformat()}"
-        merged.write.mode("overwrite").parquet(path)
-        dim = spark.read.parquet(path)
+    applied = [name for name in finished_parts(spark, f"{root}/open") if through is None or name <= f"batch_date={through}"]
+    if not applied:
+        return D.empty_dimension(spark)
+    paths = [f"{root}/open/{applied[-1]}", *[f"{root}/closed/{name}" for name in applied]]
+    return spark.read.schema(D.DIM_SCHEMA).parquet(*paths)
+
+
+def apply_batches(spark: SparkSession, rows: DataFrame, root: str, through: str | None = None, check: bool = True) -> DataFrame:
+    """Apply the batches in ``rows``, up to ``through``, to the dimension below ``root`` in date order.
+
+    Batches that are not newer than the last applied one change nothing. The open versions are written last, so a batch
+    that was stopped is simply applied again. Returns the whole dimension, checked for one current version per key and
+    no overlaps.
+    """
+    applied = finished_parts(spark, f"{root}/open")
+    last = applied[-1].removeprefix("batch_date=") if applied else ""
+    dates = sorted(str(r[0]) for r in rows.select("batch_date").distinct().collect())
+    dates = [d for d in dates if last < d <= (through or d)]
+    if dates:
+        stage = f"{root}/_prepared/{uuid.uuid4().hex}"
+        prepared = D.prepare_batch(rows.where(F.col("batch_date").between(F.lit(dates[0]).cast("date"), F.lit(dates[-1]).cast("date"))))
+        prepared.write.partitionBy("batch_date").parquet(stage)
+        # Batches without usable rows have no files.
+        prepared = spark.read.schema(prepared.schema).parquet(stage)
+        current = spark.read.schema(D.DIM_SCHEMA).parquet(f"{root}/open/{applied[-1]}") if applied else D.empty_dimension(spark)
+        for day in dates:
+            closed, opened = D.apply_batch(current, prepared.where(F.col("batch_date") == F.lit(day).cast("date")), day)
+            closed.write.mode("overwrite").parquet(f"{root}/closed/batch_date={day}")
+            opened.write.mode("overwrite").parquet(f"{root}/open/batch_date={day}")
+            current = spark.read.schema(D.DIM_SCHEMA).parquet(f"{root}/open/batch_date={day}")
+    dimension = stored_dimension(spark, root, through)
     if check:
-        check_dimension(dim)
-    return dim
+        check_dimension(dimension)
+    return dimension
 
 
 def customer_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,30 +267,9 @@ def regional_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upserted_fact(landed_rows: DataFrame, dim: DataFrame) -> DataFrame:
-    """What date-by-date upserts leave: first-insert values, with the four update columns from the latest date.
-
-    Each order's first passing load date fixes order_date_key, customer_id, customer_key and unit_price;
-    its latest passing load date supplies is_cancelled, quantity, line_amount and _loaded_at.
-    """
+    """What date-by-date upserts leave of all passing orders, with customer versions of the finished dimension."""
     passing, _ = order_jobs.passing_and_rejected(landed_rows)
-    conformed = O.conform_orders(passing)
-    shaped = _join_as_of(conformed, dim.select("customer_id", "valid_from", "valid_to", "customer_key"),
-                         "customer_id", "order_date", ["customer_key"])
-    M.assert_unique_source(shaped, ["order_id", "_load_date"])
-    row = F.struct(
-        F.date_format("order_date", "yyyyMMdd").cast("int").alias("order_date_key"),
-        "customer_key", "customer_id", "unit_price",
-    )
-    upd = F.struct(
-        F.coalesce(F.col("status") == "cancelled", F.lit(False)).alias("is_cancelled"), "quantity", "line_amount",
-    )
-    agg = shaped.groupBy("order_id").agg(
-        F.min_by(row, F.col("_load_date")).alias("_first"), F.max_by(upd, F.col("_load_date")).alias("_last"),
-    )
-    return agg.select(
-        "_first.order_date_key", "_first.customer_key", "_first.customer_id", "order_id", "_last.quantity",
-        "_first.unit_price", "_last.line_amount", "_last.is_cancelled", F.current_timestamp().alias("_loaded_at"),
-    )
+    return FX.merged_changes(FX.fact_changes(O.conform_orders(passing), dim))
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

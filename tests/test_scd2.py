@@ -4,6 +4,7 @@ import random
 from datetime import date, timedelta
 
 from strata.operators import dimensions as D
+from strata.plans.customers import apply_batches, stored_dimension
 
 COLUMNS = (
     "customer_id string, full_name string, email string, city string, region string, segment string, "
@@ -11,7 +12,7 @@ COLUMNS = (
 )
 
 
-def _batches(spark, weeks=4, customers=12):
+def _batches(weeks=4, customers=12):
     random.seed(11)
     city = {}
     for week in range(weeks):
@@ -23,17 +24,18 @@ def _batches(spark, weeks=4, customers=12):
             if number not in city or random.random() < 0.5:
                 city[number] = random.choice(["Lund", "Visby", "Kiruna", None])
             rows.append((f"id{number}", f"Name {week}", f"n{number}@w{week}.example", city[number], "S", "", f"{day}T05:00:00Z", day))
-        yield day, rows, D.prepare_batch(spark.createDataFrame(rows, COLUMNS))
+        yield day, rows
 
 
 def _rows(dimension):
     return sorted(map(tuple, dimension.collect()), key=str)
 
 
-def test_history_after_every_batch_and_reruns(spark):
-    dimension, expected, done = D.empty_dimension(spark), {}, []
-    for day, rows, batch in _batches(spark):
-        dimension = spark.createDataFrame(D.scd2_merge(dimension, batch, day.isoformat())[0].collect(), dimension.schema)
+def test_history_after_every_batch_and_reruns(spark, scratch):
+    expected, done = {}, []
+    for day, rows in _batches():
+        done.append(spark.createDataFrame(rows, COLUMNS))
+        dimension = apply_batches(spark, done[-1], scratch)
         for row in rows:
             history = expected.setdefault(row[0], [])
             if not history or (history[-1][1] or "") != (row[3] or ""):
@@ -44,17 +46,31 @@ def test_history_after_every_batch_and_reruns(spark):
         assert {k: [(d, c or None) for d, c in v] for k, v in found.items()} == expected
         for check in (D.check_current, D.check_zero_length, D.overlapping_versions):
             assert check(dimension).count() == 0
-        done.append((day, batch))
-    before = _rows(dimension)
-    for day, batch in done[:-1]:
-        if any(version[0] > day for history in expected.values() for version in history):
-            assert _rows(D.scd2_merge(dimension, batch, day.isoformat())[0]) == before
-    assert _rows(D.scd2_merge(dimension, done[-1][1], done[-1][0].isoformat())[0]) == before
-
-
-def test_one_pass_gives_the_same_versions(spark):
-    dimension, everything = D.empty_dimension(spark), None
-    for day, _, batch in _batches(spark, weeks=3):
-        everything = batch if everything is None else everything.unionByName(batch)
-        dimension = spark.createDataFrame(D.scd2_merge(dimension, batch, day.isoformat())[0].collect(), dimension.schema)
-    assert _rows(D.scd2_rebuild(everything).select(*dimension.columns)) == _rows(dimension)
+    before = _rows(stored_dimension(spark, scratch))
+    for batch in (*done, done[0]):
+        assert _rows(apply_batches(spark, batch, scratch)) == before
+    everything = done[0].unionByName(done[1]).unionByName(done[2]).unionByName(done[3])
+    assert before == _rows(D.scd2_rebuild(D.prepare_batch(everything)).select(*D.DIM_COLUMNS))
+
+
+def test_older_batch_after_one_that_opened_no_version(spark, scratch):
+    """The later batch only renames a customer; the earlier one must not bring the old name back."""
+    weeks = [(date(2025, 1, 6), "Old"), (date(2025, 1, 13), "New")]
+    batches = [
+        spark.createDataFrame([("id1", name, f"{name}@x.example", "Lund", "S", "", f"{day}T05:00:00Z", day)], COLUMNS) for day, name in weeks
+    ]
+    for batch in (*batches, batches[0]):
+        dimension = apply_batches(spark, batch, scratch)
+    assert [(r.full_name, r.valid_from) for r in dimension.collect()] == [("New", date(2025, 1, 6))]
+    assert [r.full_name for r in stored_dimension(spark, scratch, "2025-01-10").collect()] == ["Old"]
+
+
+def test_stopped_batch_is_applied_again(spark, scratch):
+    (_, first), (day, second), *_ = _batches()
+    batch = spark.createDataFrame(second, COLUMNS)
+    apply_batches(spark, spark.createDataFrame(first, COLUMNS), scratch)
+    open_versions = stored_dimension(spark, scratch).where("is_current")
+    closed, _ = D.apply_batch(open_versions, D.prepare_batch(batch), str(day))
+    closed.write.parquet(f"{scratch}/closed/batch_date={day}")  # as if stopped before the open versions were written
+    both = spark.createDataFrame([*first, *second], COLUMNS)
+    assert _rows(apply_batches(spark, batch, scratch)) == _rows(D.scd2_rebuild(D.prepare_batch(both)).select(*D.DIM_COLUMNS))
