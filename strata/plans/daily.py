@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.operators import facts as FX
 from strata.operators import orders as O
@@ -59,7 +60,7 @@ def fact(spark: SparkSession, base: str) -> DataFrame:
 def _replace(rows: DataFrame, base: str, table: str, day: date) -> int:
     """Replace the rows of a date, also by none, and count them on the way."""
     seen = Observation()
-    columns = [c for c in rows.sparkSession.createDataFrame([], TABLES[table]).columns if c != "_load_date"]
+    columns = [c for c in StructType.fromDDL(TABLES[table]).names if c != "_load_date"]
     rows.select(*columns).observe(seen, F.count("*").alias("rows")).write.mode("overwrite").parquet(f"{base}/{table}/_load_date={day}")
     return seen.get["rows"]
 
@@ -69,7 +70,7 @@ def run_date(spark: SparkSession, base: str, landed: DataFrame, batches: DataFra
     landed = landed.where(F.col("load_date") == F.lit(load_date))
     _replace(O.to_bronze(landed, P.batch_id_for("nightly")), base, "bronze", load_date)
     bronze = stored(spark, base, "bronze").where(F.col("_load_date") == F.lit(load_date)).select(
-        *O.LANDED_FIELDS, F.to_date(F.lit(str(load_date))).alias("load_date"), F.col("_source_file").alias("source_file")
+        *O.LANDED_FIELDS, F.col("_load_date").alias("load_date"), F.col("_source_file").alias("source_file")
     )
     passing, rejected = P.passing_and_rejected(bronze)
     n_rejected = _replace(P.to_quarantine(rejected, "nightly"), base, "quarantine", load_date)
