@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,39 +137,45 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def collected_examples(rows: DataFrame, kinds: dict[str, type]) -> list[tuple]:
+    """``label`` and the binary columns ``kinds`` of sampled rows, by doc_id; arrays share the memory of what Spark sent."""
+    table = rows.toArrow()
+    order = pc.sort_indices(table, sort_keys=[("doc_id", "ascending")]).to_pylist()
+    chunks = [(batch, i) for batch in table.to_batches() for i in range(batch.num_rows)]
+    return [
+        (batch.column("label")[i].as_py(), *[np.frombuffer(batch.column(name)[i].as_buffer(), kind) for name, kind in kinds.items()])
+        for batch, i in (chunks[at] for at in order)
+    ]
+
+
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit on ``labels(doc_id, quality)`` joined with ``documents(doc_id, text)``; at most ``sample`` documents."""
     ship_package(documents.sparkSession)
     rows = labelled_sample(documents, labels, "quality", sample).mapInArrow(
         _examples, "doc_id string, label int, buckets binary, shares binary"
-    ).toArrow().sort_by("doc_id")
-    return fit(
-        [
-            (label, np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32))
-            for label, buckets, shares in zip(*[rows.column(n).to_pylist() for n in ("label", "buckets", "shares")])
-        ]
     )
+    return fit(collected_examples(rows, {"buckets": np.int32, "shares": np.float32}))
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """All columns of ``documents`` with ``score``, the probability of good quality by the whole ``text``.
+def score_quality(documents: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
+    """All columns of ``documents`` with ``column``, the probability of good quality by the whole ``text``.
 
-    Null and empty texts get the score of a text without words. A column named score is replaced.
+    Null and empty texts get the score of a text without words. A column of that name is replaced.
     """
     ship_package(documents.sparkSession)
-    return with_scores(documents, model.score)
+    return with_scores(documents, model.score, column)
 
 
-def with_scores(documents: DataFrame, score) -> DataFrame:
-    """``documents`` with the column ``score``, a function of the text's UTF-8 bytes."""
-    kept = documents.drop("score")
+def with_scores(documents: DataFrame, score, column: str = "score") -> DataFrame:
+    """``documents`` with ``column``, a function of the text's UTF-8 bytes."""
+    kept = documents.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([score(text) for text in bytes_column(batch, "text")], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, column])
 
-    schema = kept.select(*kept.columns, F.lit(0.0).alias("score")).schema
+    schema = kept.select(*kept.columns, F.lit(0.0).alias(column)).schema
     return kept.mapInArrow(run, schema)
 
 

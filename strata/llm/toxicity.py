@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import bytes_column
-from strata.llm.quality import held_out, labelled_sample, with_scores
+from strata.llm.quality import collected_examples, held_out, labelled_sample, with_scores
 from strata.session import read_table, ship_package
 
 #: Terms for groups of people; a term is swapped for the next one of its row.
@@ -150,8 +150,7 @@ def fit(
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel({}, 0.0 if not len(labels) else (6.0 if labels[0] else -6.0))
     # Counts per hash and class, example by example, so that only the chosen features are held for all examples.
-    seen = np.zeros(1 << HASH_BITS, dtype=np.int32)
-    positive = np.zeros(1 << HASH_BITS, dtype=np.int32)
+    seen, positive = (np.zeros(1 << HASH_BITS, dtype=np.min_scalar_type(len(labels))) for _ in range(2))
     for label, own, _ in examples:
         seen[own] += 1
         if label:
@@ -203,19 +202,14 @@ def train(
 
     rows = labelled_sample(documents, labels, "toxic", sample).mapInArrow(
         examples, "doc_id string, label int, features binary, copy binary"
-    ).toArrow().sort_by("doc_id")
-    return fit(
-        [
-            (label, np.frombuffer(own, np.uint32), np.frombuffer(copy, np.uint32))
-            for label, own, copy in zip(*[rows.column(n).to_pylist() for n in ("label", "features", "copy")])
-        ]
     )
+    return fit(collected_examples(rows, {"features": np.uint32, "copy": np.uint32}))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``documents`` with ``score``, the probability that the whole ``text`` is toxic.
+def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """All columns of ``documents`` with ``column``, the probability that the whole ``text`` is toxic.
 
-    Null and empty texts get the score of a text without words. A column named score is replaced.
+    Null and empty texts get the score of a text without words. A column of that name is replaced.
     """
     ship_package(documents.sparkSession)
     scorers: list = []
@@ -225,7 +219,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             scorers.append(model.scorer())
         return scorers[0](text)
 
-    return with_scores(documents, score)
+    return with_scores(documents, score, column)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
