@@ -9,22 +9,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.llm import byte_pairs, mixing, near_duplicates, quality, toxicity
 from strata.llm.common import written
 from strata.session import read_table
 
 
+def free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have, as it is longer than all of them."""
+    return max(docs.columns, key=len) + "_score"
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier scores 0.3 or more."""
     model = quality.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where("score >= 0.3").select(docs.columns)
+    score = free_name(docs)
+    return quality.score_quality(docs, model, score).where(F.col(score) >= 0.3).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier scores below 0.7."""
     model = toxicity.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("score < 0.7").select(docs.columns)
+    score = free_name(docs)
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < 0.7).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
