@@ -19,6 +19,7 @@ from strata.operators import orders as O
 from strata.operators import snapshots as S
 from strata.operators.joins import join_as_of as _join_as_of
 from strata.operators.joins import missing_current
+from strata.operators.layout import with_file_number, zorder_by
 from strata.operators.tables import finished_parts, write_partitions
 from strata.plans import orders as order_jobs
 from strata.plans.duck import iso_timestamp as _iso
@@ -245,6 +246,13 @@ def sales_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact
 
 
+def fact_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file that holds each fact row after clustering by customer and by order date alike."""
+    path = run_dir(spark, "clustered_fact") + "/fact"
+    zorder_by(sales_fact_load(spark, data_dir), ["customer_key", "order_date_key"], path, files=64)
+    return with_file_number(spark, path).select("order_id", "customer_key", "order_date_key", "file_no")
+
+
 def join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, dim = _silver_and_dimension(spark, data_dir)
     return _join_as_of(silver.select("order_id", "customer_id", "order_date"), dim, "customer_id", "order_date", [])
