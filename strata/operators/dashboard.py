@@ -64,3 +64,21 @@ def buy_sell_union(gold: DataFrame) -> DataFrame:
 
 def sorted_windows(gold: DataFrame) -> DataFrame:
     return gold.orderBy(F.col("window_start").asc(), F.col("symbol").asc_nulls_last())
+
+
+def rollup(silver: DataFrame) -> DataFrame:
+    """Trades, distinct accounts and value for every combination of day, symbol and side, subtotals and total included.
+
+    ``level`` names the columns that a row is grouped by; the others are NULL. Trades are summed per account first, so
+    that only those sums are repeated for the eight levels.
+    """
+    columns = ["day", "symbol", "side"]
+    accounts = silver.groupBy(F.to_date("event_time").alias("day"), "symbol", "side", "account_id").agg(
+        F.count("*").alias("trades"), F.sum("trade_value").alias("value")
+    )
+    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]
+    level = F.concat_ws("+", *names)
+    return accounts.cube(*columns).agg(
+        F.when(F.grouping_id() == 7, F.lit("total")).otherwise(level).alias("level"),
+        F.sum("trades").alias("trade_count"), F.count_distinct("account_id").alias("accounts"), F.sum("value").alias("gross_value"),
+    ).select("level", *columns, "trade_count", "accounts", "gross_value")

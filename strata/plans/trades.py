@@ -80,6 +80,14 @@ def buy_sell_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.buy_sell_union(symbol_window_metrics(spark, data_dir))
 
 
+def dashboard_rollup_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored dashboard table with all levels of day, symbol and side."""
+    path = run_dir(spark, "dashboard") + "/levels"
+    fields = trades.PICK_ORDER[: trades.PICK_ORDER.index("account_id") + 1]
+    dashboard.rollup(trades.first_deliveries(trades.valid_trades(_raw(spark, data_dir)), fields)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health of valid deliveries before deduplication: counts, time range and total value."""
     valid = trades.valid_trades(_raw(spark, data_dir))
@@ -206,6 +214,12 @@ SELECT quality_reason, count(*) AS error_count FROM reasoned WHERE quality_reaso
 
 SYMBOL_WINDOW_METRICS_SQL = "WITH " + _GOLD + " SELECT * FROM gold"
 
+DASHBOARD_ROLLUP_SQL = "WITH " + TAGGED_TRADES + """
+SELECT CASE WHEN grouping(day, symbol, side) = 7 THEN 'total' ELSE concat_ws('+', CASE WHEN grouping(day) = 0 THEN 'day' END,
+         CASE WHEN grouping(symbol) = 0 THEN 'symbol' END, CASE WHEN grouping(side) = 0 THEN 'side' END) END AS level,
+       day, symbol, side, count(*) AS trade_count, count(DISTINCT account_id) AS accounts, sum(trade_value) AS gross_value
+FROM (SELECT *, event_time::DATE AS day FROM silver) GROUP BY CUBE (day, symbol, side)"""
+
 WINDOW_METRICS_SORTED_SQL = "WITH " + _GOLD + " SELECT * FROM gold ORDER BY window_start, symbol NULLS LAST"
 
 MARKET_TOTALS_SQL = "WITH " + _GOLD + """

@@ -15,6 +15,7 @@ CASES = [
     (T.trade_error_counts, T.TRADE_ERROR_COUNTS_SQL, False, ()),
     (T.symbol_window_metrics, T.SYMBOL_WINDOW_METRICS_SQL, False, ()),
     (T.window_metrics_sorted, T.WINDOW_METRICS_SORTED_SQL, True, ()),
+    (T.dashboard_rollup_publish, T.DASHBOARD_ROLLUP_SQL, False, ()),
     (T.market_totals, T.MARKET_TOTALS_SQL, False, ()),
     (T.activity_by_minute, T.ACTIVITY_BY_MINUTE_SQL, False, ()),
     (T.window_symbol_table, T.WINDOW_SYMBOL_TABLE_SQL, False, ()),
