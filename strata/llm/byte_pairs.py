@@ -1,11 +1,14 @@
 """Byte-pair encoding and decoding with a token automaton.
 
 The merges of a published tokenizer are compiled into a deterministic automaton whose arcs are tokens and whose paths
-are exactly the token sequences that the tokenizer gives. Building in the merge of ``u`` and ``v`` takes the arc ``v``
-away behind ``u``, and adds an arc ``uv`` beside every arc ``u``, leading where ``v`` led. So a state is known by its
-last arc, and whether it has a given arc follows from the merges alone. The full table would have billions of entries;
-the rows that texts use are filled in as they are met. A word then has one path that spells it, and decoding emits the
-labels of the arcs.
+are exactly the token sequences that the tokenizer gives. It starts with one arc for each byte. Building in the merge of
+``u`` and ``v`` takes the arc ``v`` away behind ``u``, and adds an arc ``uv`` beside every arc ``u``, leading to a state
+like the one behind ``v``. So a state is known by its last arc, and each merge stores only what it changes: the arc taken
+away, and the state and the arc that the new ones were copied from.
+
+Encoding reads a word once from left to right by a table that tells which tokens end at each byte. Every beginning of a
+word is spelled by one path, whose last arc follows from the paths of shorter beginnings, so no path is ever taken back.
+Decoding emits the labels of the arcs.
 """
 
 from __future__ import annotations
@@ -43,22 +46,25 @@ class TokenAutomaton:
         symbols = byte_symbols()
         ids = stored["model"]["vocab"]
         self.labels: dict[int, bytes] = {i: bytes(symbols[c] for c in token) for token, i in ids.items()}
-        self.tokens = {label: i for i, label in self.labels.items()}
-        #: Length of the longest label that begins with given three bytes.
-        self.longest: dict[bytes, int] = {}
-        for label in self.tokens:
-            self.longest[label[:3]] = max(len(label), self.longest.get(label[:3], 3))
+        self.tokens = {label: i for i, label in self.labels.items() if len(label) == 1}
         self.special = {t["content"]: t["id"] for t in stored.get("added_tokens", [])}
         self.labels |= {i: content.encode() for content, i in self.special.items()}
+        #: For each merge built in: its place in the order, by the state and the arc it took away there.
+        self.removed: dict[tuple[int, int], int] = {}
+        #: When a token came, and the tokens whose arc and whose state its own were copied from.
         self.born = dict.fromkeys(self.labels, -1)
-        self.halves: dict[int, tuple[int, int]] = {}
-        self.merged: dict[tuple[int, int], int] = {}
+        self.beside: dict[int, int] = {}
+        self.like: dict[int, int] = {}
+        #: Transitions looked up so far.
+        self.arcs: dict[tuple[int, int], bool] = {}
         for rank, merge in enumerate(stored["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
-            pair, whole = (ids[left], ids[right]), ids[left + right]
-            self.merged[pair] = rank
-            self.halves[whole], self.born[whole] = pair, rank
-        self.arcs: dict[tuple[int, int], bool] = {}
+            self._build_in(rank, ids[left], ids[right], ids[left + right])
+        #: Rows of the table that reading follows, by place: next place for each byte, and the tokens that end there.
+        self.places: dict[bytes, int] = {b"": 0}
+        self.beginnings = {label[:n] for label in self.tokens for n in range(1, len(label) + 1)}
+        self.rows: list[dict[int, int]] = [_Row(self, b"")]
+        self.ends: list[list[tuple[int, int]]] = [[]]
         self.special_split = (
             regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
             if self.special
@@ -69,20 +75,31 @@ class TokenAutomaton:
         self.after_space: dict[str, bytes] = _Words(self, " ")
         self.plain: dict[str, bytes] = _Words(self, "")
 
+    def _build_in(self, rank: int, left: int, right: int, whole: int) -> None:
+        """Build in the next merge. Where no arc ``right`` is left behind ``left``, its token never comes about."""
+        if self.has_arc(left, right):
+            self.tokens[self.labels[whole]] = whole
+        self.arcs.pop((left, right), None)
+        self.removed[left, right] = rank
+        self.born[whole], self.beside[whole], self.like[whole] = rank, left, right
+
     def has_arc(self, state: int, token: int) -> bool:
-        """Whether ``token`` may follow ``state``: no merge across their border came before those that made them."""
+        """Whether ``token`` may follow ``state``.
+
+        The younger of the two was copied from an older one; what had been taken away by then is missing in the copy.
+        """
         known = self.arcs.get((state, token))
         if known is not None:
             return known
-        left, right, before = state, token, len(self.merged)
+        left, right, until = state, token, len(self.removed)
         while True:
-            if self.merged.get((left, right), before) < before:
+            if self.removed.get((left, right), until) < until:
                 found = False
                 break
             if self.born[left] > self.born[right]:
-                before, left = self.born[left], self.halves[left][1]
+                until, left = self.born[left], self.like[left]
             elif self.born[right] >= 0:
-                before, right = self.born[right] + 1, self.halves[right][0]
+                until, right = self.born[right] + 1, self.beside[right]
             else:
                 found = True
                 break
@@ -92,44 +109,28 @@ class TokenAutomaton:
         return found
 
     def path(self, word: bytes) -> list[int]:
-        """The one path whose labels spell ``word``: longest arcs first, stepping back from dead ends."""
+        """The one path whose labels spell ``word``."""
         whole = self.tokens.get(word)
-        if whole is not None and self._reached(whole):
+        if whole is not None:
             return [whole]
-        tokens, longest, arcs, n = self.tokens, self.longest, self.arcs, len(word)
-        at, length = 0, min(longest.get(word[:3], 2), n)
+        arcs, rows, ends, place = self.arcs, self.rows, self.ends, 0
+        last = [-1]  # the last arc of the path that spells the bytes before each place
+        for end, byte in enumerate(word, 1):
+            place = rows[place][byte]
+            for token, length in ends[place]:
+                if length == end:
+                    break
+                state = last[end - length]
+                arc = arcs.get((state, token))
+                if arc or arc is None and self.has_arc(state, token):
+                    break
+            last.append(token)
         path: list[int] = []
-        dead: set[tuple[int, int]] = set()
-        while at < n:
-            while length:
-                token = tokens.get(word[at : at + length])
-                if token is not None and not (dead and (at + length, token) in dead):
-                    if not path:
-                        break
-                    open_arc = arcs.get((path[-1], token))
-                    if open_arc or open_arc is None and self.has_arc(path[-1], token):
-                        break
-                length -= 1
-            if length:
-                path.append(token)
-                at += length
-            else:
-                last = path.pop()
-                dead.add((at, last))
-                at -= len(self.labels[last])
-                length = len(self.labels[last]) - 1
-                continue
-            length = min(longest.get(word[at : at + 3], 2), n - at)
-        return path
-
-    def _reached(self, token: int) -> bool:
-        """Whether merging gives ``token`` for its own label."""
-        halves = self.halves.get(token)
-        return halves is None or self.has_arc_before(halves[0], halves[1], self.born[token])
-
-    def has_arc_before(self, left: int, right: int, rank: int) -> bool:
-        """As ``has_arc``, when only merges before ``rank`` are built in."""
-        return self.has_arc(left, right) or self.merged.get((left, right)) == rank
+        end = len(word)
+        while end:
+            path.append(last[end])
+            end -= len(self.labels[last[end]])
+        return path[::-1]
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers. Special tokens in the text are taken as such."""
@@ -151,6 +152,27 @@ class TokenAutomaton:
         return b"".join([labels[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", "replace")
 
 
+class _Row(dict):
+    """Where each next byte leads after ``read``, the longest beginning of a token that the bytes so far end with."""
+
+    def __init__(self, automaton: TokenAutomaton, read: bytes) -> None:
+        super().__init__()
+        self.automaton, self.read = automaton, read
+
+    def __missing__(self, byte: int) -> int:
+        automaton, read = self.automaton, self.read + bytes([byte])
+        while read not in automaton.beginnings:
+            read = read[1:]
+        place = automaton.places.get(read)
+        if place is None:
+            place = automaton.places[read] = len(automaton.rows)
+            automaton.rows.append(_Row(automaton, read))
+            found = [(automaton.tokens.get(read[start:]), len(read) - start) for start in range(len(read))]
+            automaton.ends.append([(token, length) for token, length in found if token is not None])
+        self[byte] = place
+        return place
+
+
 class _Words(dict):
     """Ids of pieces of text, each read behind ``lead``; emptied when it has grown large."""
 
