@@ -2,7 +2,7 @@
 
 A bounded sample is halved again and again along its widest direction into clusters of equal size, whose centroids are
 searched through an in-memory neighbour graph. Every vector goes to the list of its nearest centroid, and vectors near
-a border also to the lists beyond it. A query reads the lists whose centroids are not much farther than the nearest.
+a border also to the lists beyond it. A query reads the lists of the nearest centroids, a fixed share of all.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from strata.session import read_table, ship_package
 SAMPLE = 20_000
 #: Vectors of one list, about, until the sample allows no more lists.
 LIST_SIZE = 200
-#: A query reads up to this share of the lists, and up to ``LEAST_READ`` where that is more. Vectors that are all about
-#: equally far apart need it: a fixed number of lists finds ever fewer of the nearest as the table grows.
+#: A query reads this share of the lists, and ``LEAST_READ`` where that is more. Vectors that are all about equally far apart
+#: need it: a fixed number of lists finds ever fewer of the nearest as the table grows. So do vectors in small groups: where a
+#: group holds fewer than the wanted neighbours, the others are much farther away than the nearest centroid.
 READ_SHARE, LEAST_READ = 0.2, 48
 #: Lists beyond these sizes are searched in parts.
 PART_VECTORS, PART_QUERIES = 20_000, 2_000
@@ -56,33 +57,44 @@ class Centroids:
         n = len(points)
         away = ((points[:, None] - points[None]) ** 2).sum(axis=2) if n <= 1000 else _squares(points, points)
         graph = np.argsort(away, axis=1, kind="stable")[:, : min(links, n)]
-        return cls(points, graph, np.unique(np.linspace(0, n - 1, min(n, 64)).astype(int)))
+        return cls(points, graph, _spread_out(points, 512))
 
     def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``width`` near centroids of each vector, nearest first, with distances: a walk along the graph.
 
-        All vectors walk together; each step looks at the neighbours of the best found so far, until none is better.
-        Where one step would look at as many centroids as there are, all are compared instead.
+        A walk starts at the nearest entries. All vectors walk together; each step looks at the neighbours of the best
+        found so far, until none is better. Where one step would look at as many centroids as there are, all are compared
+        instead.
         """
         width = min(width, len(self.points))
         if width * self.graph.shape[1] >= len(self.points):
             away = _squares(vectors, self.points)
             order = np.argsort(away, axis=1, kind="stable")[:, :width]
             return order, np.sqrt(np.take_along_axis(away, order, axis=1))
-        found = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
+        beam = max(width, 8)
+        found = self.entries[np.argsort(_squares(vectors, self.points[self.entries]), axis=1, kind="stable")[:, :beam]]
         best = None
         while True:
             found = np.sort(found, axis=1)
             away = ((self.points[found] - vectors[:, None]) ** 2).sum(axis=2)
             away[:, 1:][found[:, 1:] == found[:, :-1]] = np.inf
-            order = np.argsort(away, axis=1, kind="stable")[:, :width]
+            order = np.argsort(away, axis=1, kind="stable")[:, :beam]
             now = np.take_along_axis(found, order, axis=1)
             if best is not None and np.array_equal(now, best):
-                return now, np.sqrt(np.take_along_axis(away, order, axis=1))
+                return now[:, :width], np.sqrt(np.take_along_axis(away, order[:, :width], axis=1))
             best = now
             found = np.concatenate([now, self.graph[now].reshape(len(now), -1)], axis=1)
 
 
+def _spread_out(points: np.ndarray, most: int) -> np.ndarray:
+    """Places of up to ``most`` points, each the farthest from those before it, so that every separate group has one."""
+    chosen, away = [0], ((points - points[0]) ** 2).sum(axis=1)
+    while len(chosen) < most and away.max() > 0:
+        chosen.append(int(away.argmax()))
+        away = np.minimum(away, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+    return np.array(chosen)
+
+
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T, 0)
 
@@ -92,14 +104,15 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _to_lists(centroids: Centroids, ratio: float, most: int):
-    """Rows of (id, vector) with each list whose centroid is at most ``ratio`` times as far as the nearest."""
+    """Rows of (id, vector) with each of its ``most`` nearest lists that is at most ``ratio`` times as far as the nearest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 lists, away = centroids.nearest(_matrix(part.column("vector")), most)
-                rows, places = np.nonzero((away <= ratio * away[:, :1] + 1e-12) & np.isfinite(away))
+                near = True if ratio == math.inf else away <= ratio * away[:, :1] + 1e-12
+                rows, places = np.nonzero(near & np.isfinite(away))
                 taken = part.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lists[rows, places].astype(np.int32)), taken.column("id"), taken.column("vector")],
@@ -138,15 +151,15 @@ def _compare(neighbours: int):
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, neighbours: int = 10, spread: float = 1.1, reach: float = 1.6, share: float = READ_SHARE
+    vectors: DataFrame, queries: DataFrame, neighbours: int = 10, spread: float = 1.1, share: float = READ_SHARE
 ) -> DataFrame:
     """The nearest ``vectors(vec_id, embedding)`` of each of the ``queries``, which have the same columns.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double precision; ties go
     to the smaller vec_id. A query's own vec_id is no neighbour. Vectors that are null, zero, of another length than
     most, or hold null or non-finite components take no part, nor do rows without an id; repeated ids count once.
-    ``spread`` and ``reach`` are how much farther than the nearest centroid the other lists of a vector and of a query
-    may be, ``share`` the part of all lists that a query reads at most, if that is more than ``LEAST_READ``.
+    ``spread`` is how much farther than the nearest centroid the other lists of a vector may be, ``share`` the part of all
+    lists that a query reads, if that is more than ``LEAST_READ``.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -169,7 +182,7 @@ def nearest_vectors(
     lists = max(LEAST_READ, math.ceil(share * len(centroids.points)))
     schema = "list int, id long, vector array<double>"
     postings = written(points.where(same).mapInArrow(_to_lists(centroids, spread, 4), schema), "vector-lists")
-    asked = written(usable(queries).where(same).mapInArrow(_to_lists(centroids, reach, lists), schema), "vector-queries")
+    asked = written(usable(queries).where(same).mapInArrow(_to_lists(centroids, math.inf, lists), schema), "vector-queries")
 
     def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))

@@ -53,6 +53,32 @@ def test_recall_holds_with_many_lists(spark, monkeypatch):
     assert hits >= 0.95 * 800
 
 
+def test_recall_holds_for_vectors_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors_module, "LIST_SIZE", 8)
+    random = np.random.default_rng(5)
+    points = np.repeat(random.normal(size=(1600, 2)), 5, axis=0) + 1e-4 * random.normal(size=(8000, 2))
+    frame = spark.createDataFrame([(i, p.tolist(), None) for i, p in enumerate(points)], VECTORS)
+    exact = points.astype(np.float32).astype(np.float64)
+    near = {}
+    for r in nearest_vectors(frame, frame.where("vec_id % 100 = 0")).collect():
+        near.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, 8000, 100):
+        away = ((exact - exact[query]) ** 2).sum(axis=1)
+        away[query] = np.inf
+        hits += len(near[query] & set(np.argsort(away)[:10].tolist()))
+    assert hits >= 0.95 * 800
+
+
+def test_a_walk_reaches_centroids_in_separate_groups():
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(100, 32))[random.integers(0, 100, 16_000)] + 0.05 * random.normal(size=(16_000, 32))
+    centroids = nearest_vectors_module.Centroids.fit(vectors, 2000)
+    _, away = centroids.nearest(vectors[::40], 4)
+    least = nearest_vectors_module._squares(vectors[::40], centroids.points).min(axis=1)
+    assert np.mean(away[:, 0] ** 2 <= least + 1e-9) >= 0.95
+
+
 def test_vector_search_in_small_tables(spark):
     frame = spark.createDataFrame([(1, [1.0, 0.0], None), (2, [0.0, 1.0], None), (2, [0.0, 1.0], None)], VECTORS)
     assert [tuple(r)[:3] for r in nearest_vectors(frame, frame.where("vec_id = 1")).collect()] == [(1, 1, 2)]
