@@ -2,7 +2,7 @@
 
 The feed is a folder in which every poll lands whole, as a sub-folder ``poll_id=N`` with Parquet files. The offset is the
 set of polls delivered so far, written as ranges of ids, so a poll that lands late is still delivered, and none is
-delivered twice. Every poll becomes its own input partition; its task reads that folder alone.
+delivered twice. New polls are dealt over a bounded number of input partitions; a task reads the folders of its polls alone.
 """
 
 from __future__ import annotations
@@ -44,9 +44,13 @@ def ids_in(ranges: list[list[int]]) -> set[int]:
     return {i for low, high in ranges for i in range(low, high + 1)}
 
 
+#: Input partitions of a micro-batch, at most. Polls are small, and a task for each would cost more than reading it.
+MOST_PARTITIONS = 200
+
+
 class PollPartition(InputPartition):
-    def __init__(self, poll_id: int):
-        self.poll_id = poll_id
+    def __init__(self, poll_ids: list[int]):
+        self.poll_ids = poll_ids
 
 
 class FlightFeedReader(DataSourceStreamReader):
@@ -62,17 +66,18 @@ class FlightFeedReader(DataSourceStreamReader):
         return {"polls": id_ranges(int(n.removeprefix("poll_id=")) for n in names if n.startswith("poll_id="))}
 
     def partitions(self, start: dict, end: dict) -> list[PollPartition]:
-        return [PollPartition(i) for i in sorted(ids_in(end["polls"]) - ids_in(start["polls"]))]
+        new = sorted(ids_in(end["polls"]) - ids_in(start["polls"]))
+        return [PollPartition(new[i::MOST_PARTITIONS]) for i in range(min(len(new), MOST_PARTITIONS))]
 
     def read(self, partition: PollPartition) -> Iterator[pa.RecordBatch]:
         files, root = pafs.FileSystem.from_uri(self.path)
-        folder = pafs.FileSelector(f"{root}/poll_id={partition.poll_id}")
-        for found in files.get_file_info(folder):
+        polls = ((i, found) for i in partition.poll_ids for found in files.get_file_info(pafs.FileSelector(f"{root}/poll_id={i}")))
+        for poll_id, found in polls:
             if not found.path.endswith(".parquet"):
                 continue
             with files.open_input_file(found.path) as source:
                 for batch in pq.ParquetFile(source).iter_batches():
-                    ids = pa.repeat(pa.scalar(partition.poll_id, pa.int64()), batch.num_rows)
+                    ids = pa.repeat(pa.scalar(poll_id, pa.int64()), batch.num_rows)
                     columns = [ids if f.name == "poll_id" else batch.column(f.name).cast(f.type) for f in ARROW_SCHEMA]
                     yield pa.RecordBatch.from_arrays(columns, schema=ARROW_SCHEMA)
 

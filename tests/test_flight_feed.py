@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from strata.sources import feed
 from strata.sources.feed import FLIGHT_SCHEMA, id_ranges, ids_in
 from strata.streaming import flights
 
@@ -14,6 +15,11 @@ def test_ranges_hold_exactly_the_ids():
     assert id_ranges([]) == []
 
 
+def test_many_polls_share_a_bounded_number_of_partitions():
+    parts = feed.FlightFeedReader("unused").partitions({"polls": [[1, 10]]}, {"polls": [[1, 5000]]})
+    assert len(parts) == feed.MOST_PARTITIONS and sorted(i for p in parts for i in p.poll_ids) == list(range(11, 5001))
+
+
 def test_a_late_poll_is_delivered_once_after_a_restart(spark, tmp_path):
     landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "flights", "checkpoint"))
 
