@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os.path
 import re
+import zlib
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
@@ -226,7 +227,7 @@ def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | N
 class _Page(NamedTuple):
     page_id: int | None
     url: str | None
-    html: str | None
+    html: bytes | None
     host: str | None
     path: str | None
     lines: list[tuple[str, int]]
@@ -248,8 +249,8 @@ def _text_beside(page: _Page, before: _Page | None, after: _Page | None) -> str:
 #: their html, and that of the neighbour in their own range.
 _RANGE_ROWS = pa.schema([
     ("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("range", pa.int32()), ("is_first", pa.bool_()),
-    ("is_last", pa.bool_()), ("html", pa.string()), ("host", pa.string()), ("path", pa.string()),
-    ("inner_html", pa.string()), ("inner_host", pa.string()), ("inner_path", pa.string()),
+    ("is_last", pa.bool_()), ("html", pa.binary()), ("host", pa.string()), ("path", pa.string()),
+    ("inner_html", pa.binary()), ("inner_host", pa.string()), ("inner_path", pa.string()),
 ])
 
 
@@ -264,6 +265,18 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*[column.to_pylist() for column in batch.slice(start, 200).columns])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages with their html compressed one by one, which sorting them moves in less space than Spark's own compression."""
+    for batch in batches:
+        html = [page and zlib.compress(page) for page in batch.column("html").cast(pa.binary()).to_pylist()]
+        at = batch.schema.get_field_index("html")
+        yield batch.set_column(at, pa.field("html", pa.binary()), pa.array(html, pa.binary()))
+
+
+def _packed_lines(html: bytes | None) -> list[tuple[str, int]]:
+    return page_lines(zlib.decompress(html).decode() if html else None)
+
+
 def _range_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of one range of pages sorted by host and path; three pages are held at a time."""
     number = TaskContext.get().partitionId()
@@ -271,7 +284,7 @@ def _range_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         before = page = None
         for row in chain(_rows_of(batches), [None]):
-            after = row and _Page(*row, page_lines(row[2]))
+            after = row and _Page(*row, _packed_lines(row[2]))
             if page is not None:
                 if before is None or after is None:
                     inner = before or after
@@ -292,14 +305,14 @@ def _edge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_first = is_last = False
         inner = None
         for row in chain(_rows_of(batches), [None]):
-            after = row and _Page(*row[:2], *row[6:9], page_lines(row[6]))
+            after = row and _Page(*row[:2], *row[6:9], _packed_lines(row[6]))
             if page is not None:
                 sides = (before if is_first else inner, after if is_last else inner)
                 yield (*page[:2], _text_beside(page, *sides))
             before, page = page, after
             if row:
                 is_first, is_last = row[4:6]
-                inner = None if is_first and is_last else _Page(None, None, *row[9:12], page_lines(row[9]))
+                inner = None if is_first and is_last else _Page(None, None, *row[9:12], _packed_lines(row[9]))
 
     return _batches_of(rows(), pa.schema(list(_RANGE_ROWS)[:3]))
 
@@ -322,6 +335,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.regexp_extract(address, r"//[^/?#]*(.*)$", 1).alias("path"),
     )
     order = ["host", "path", "page_id"]
+    parts = parts.mapInArrow(_packed, "page_id long, url string, html binary, host string, path string")
     ranges = parts.repartitionByRange(*order).sortWithinPartitions(*order, F.xxhash64("html"))
     found = written(ranges.mapInArrow(_range_texts, from_arrow_schema(_RANGE_ROWS)), "page-texts", "zstd")
     edges = found.where("is_first is not null").repartition(1).sortWithinPartitions("range", F.desc("is_first"))

@@ -1,8 +1,9 @@
 """Main text: marked articles, template lines shared with the nearest page, damaged markup."""
 
+import pyarrow as pa
 import pytest
 
-from strata.llm.main_text import extract_main_text, main_text, page_lines, shared_lines
+from strata.llm.main_text import _packed, _packed_lines, extract_main_text, main_text, page_lines, shared_lines
 
 
 def test_marked_article():
@@ -34,6 +35,14 @@ def test_damaged_and_empty_pages():
     assert main_text(page_lines("plain <b>text"), None) == "plain text"
 
 
+def test_pages_are_sorted_in_compressed_form():
+    pages = [None, "", "<p>Four &#233; é</p>" * 50]
+    (packed,) = _packed(iter([pa.RecordBatch.from_pydict({"page_id": [1, 2, 3], "html": pages})]))
+    html = packed.column("html").to_pylist()
+    assert [_packed_lines(page) for page in html] == [page_lines(page) for page in pages]
+    assert len(html[2]) < len(pages[2]) / 10
+
+
 def test_longest_common_subsequence():
     assert shared_lines(list("abcab"), list("cabx")) in ({2, 3, 4}, {0, 1, 4})
     assert shared_lines([], ["a"]) == shared_lines(["a"], []) == set()
