@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import trades as TR
 from strata.operators.dedupe import keep_first_per_key
+from strata.operators.tables import move_into_place
 from strata.streaming import trades as ST
 
 T0 = datetime(2024, 3, 5, 10, 0, 0)
@@ -116,3 +117,11 @@ def test_three_stage_run_matches_batch_jobs(spark, landed, tmp_path):
     closed = TR.window_metrics(TR.silver_trades(raw)).where(
         F.col("window_end") <= F.lit(final) - F.expr("INTERVAL 10 MINUTES"))
     assert _sorted(gold) == _sorted(closed.select(*TR.GOLD_FIELDS))
+
+
+def test_a_folder_moved_into_place_replaces_none(spark, tmp_path):
+    for name in ("first", "second"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / name).touch()
+        move_into_place(spark, str(tmp_path / name), str(tmp_path / "table" / "part"))
+    assert [f.name for f in (tmp_path / "table" / "part").iterdir()] == ["first"]
