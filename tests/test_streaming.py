@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators import trades as TR
 from strata.operators.dedupe import keep_first_per_key
 from strata.operators.tables import move_into_place
+from strata.streaming import customers as SC
 from strata.streaming import trades as ST
 
 T0 = datetime(2024, 3, 5, 10, 0, 0)
@@ -125,3 +126,19 @@ def test_a_folder_moved_into_place_replaces_none(spark, tmp_path):
         (tmp_path / name / name).touch()
         move_into_place(spark, str(tmp_path / name), str(tmp_path / "table" / "part"))
     assert [f.name for f in (tmp_path / "table" / "part").iterdir()] == ["first"]
+
+
+def test_few_tasks_list_many_customer_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SC, "LISTING_TASKS", 5)
+    for i in range(40):  # made-up customers
+        (tmp_path / f"landing/{i}").mkdir(parents=True)
+        (tmp_path / f"landing/{i}/part.csv").write_text(f"Customer ID,name\nC{i},Name {i}\n")
+    spark.sparkContext.setJobGroup("listing", "read the landing folder")
+    try:
+        SC.bronze_stream(spark, str(tmp_path / "landing"), str(tmp_path / "bronze"), str(tmp_path / "checkpoint"))
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(info.numTasks for s in stages if (info := tracker.getStageInfo(s))) < 40
+    assert {r.customer_id for r in spark.read.parquet(str(tmp_path / "bronze")).collect()} == {f"C{i}" for i in range(40)}
