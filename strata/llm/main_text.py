@@ -2,8 +2,8 @@
 
 Pages are sorted by host and URL path, and each is paired with the neighbour whose path shares the longest beginning.
 The lines of the two are aligned by their longest common subsequence; lines that both have are the site's template and
-are deleted. Markup that says what a part is (menus, footers, adverts, forms, comments) decides before that, and lines
-that a page marks as its article are kept even where two pages share them, since copies of an article are no template.
+are deleted. Markup that says what a part is (menus, footers, adverts, forms, comments) decides before that. In what a page
+marks as its article, only lines made of links alone are deleted as template: sentences also recur between articles.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from strata.llm.common import written
 from strata.session import read_table, ship_package
 
-#: ``NAMED`` is furniture by its class or id only, which an article inside it disproves.
-ARTICLE, LOOSE, FURNITURE, NAMED = 2, 1, 0, -1
+#: ``ARTICLE_LINKS`` are lines of an article that hold nothing but links. ``NAMED`` is furniture by its class or id only,
+#: which an article inside it disproves.
+ARTICLE_LINKS, ARTICLE, LOOSE, FURNITURE, NAMED = 3, 2, 1, 0, -1
 
 #: Elements whose text is never main text.
 SKIPPED = frozenset(
@@ -74,6 +75,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int]] = []
         self.parts: list[str] = []
+        self.only_links = True
         self.open: list[tuple[str, int]] = []
         #: Open elements that are furniture by name: place in ``open``, first line, whether it holds others' texts.
         self.named: list[tuple[int, int, bool]] = []
@@ -85,8 +87,10 @@ class _Lines(HTMLParser):
         if self.parts:
             line = " ".join("".join(self.parts).split())
             if line:
-                self.lines.append((line, self.region()))
+                region = self.region()
+                self.lines.append((line, ARTICLE_LINKS if region == ARTICLE and self.only_links else region))
             self.parts = []
+            self.only_links = True
 
     def close_from(self, i: int) -> None:
         """End the open elements from place ``i`` on; those that held no article are furniture for good."""
@@ -140,7 +144,7 @@ class _Lines(HTMLParser):
         """
         first = next(i for i, (_, region) in enumerate(self.open) if region == NAMED)
         named = [n for n in self.named if first <= n[0] < len(self.open)]
-        if any(others for *_, others in named) and any(region == ARTICLE for _, region in self.lines):
+        if any(others for *_, others in named) and any(region >= ARTICLE for _, region in self.lines):
             return False
         self.flush()
         outer = self.open[first - 1][1] if first else LOOSE
@@ -172,10 +176,12 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
+        if self.only_links and not data.isspace():
+            self.only_links = any(tag == "a" for tag, _ in self.open)
 
 
 def page_lines(html: str | None) -> list[tuple[str, int]]:
-    """Text blocks of a page with their regions: ``ARTICLE``, ``LOOSE`` (body text of no marked kind), ``FURNITURE``."""
+    """Text blocks of a page with their regions: ``ARTICLE``, ``ARTICLE_LINKS``, ``LOOSE`` (of no marked kind), ``FURNITURE``."""
     parser = _Lines()
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
@@ -210,18 +216,21 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
 def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | None) -> str:
     """Main text of a page, given the lines of its nearest page.
 
-    Marked article lines are the text where there are any. Otherwise it is the loose lines that the nearest page does
-    not share; if it shares them all, the two are copies of one page and the lines stay.
+    Marked article lines are the text where there are any, otherwise the loose lines. Lines that the nearest page shares
+    are template and go, except for an article's sentences. If the two pages share all lines, or most of an article's
+    sentences, they are copies of one page and all lines stay.
     """
-    article = [line for line, region in lines if region == ARTICLE]
-    if article:
-        return "\n".join(article)
-    loose = [line for line, region in lines if region == LOOSE]
-    if neighbour:
-        shared = shared_lines(loose, [line for line, region in neighbour if region != ARTICLE])
-        if len(shared) < len(loose):
-            loose = [line for i, line in enumerate(loose) if i not in shared]
-    return "\n".join(loose)
+    text = [part for part in lines if part[1] >= ARTICLE]
+    others = neighbour or []
+    if not text:
+        text = [part for part in lines if part[1] == LOOSE]
+        others = [part for part in others if part[1] < ARTICLE]
+    shared = shared_lines([line for line, _ in text], [line for line, _ in others])
+    template = {i for i in shared if text[i][1] != ARTICLE}
+    sentences = sum(region == ARTICLE for _, region in text)
+    if len(template) == len(text) or 2 * len(shared - template) > sentences:
+        template = set()
+    return "\n".join(line for i, (line, _) in enumerate(text) if i not in template)
 
 
 class _Page(NamedTuple):

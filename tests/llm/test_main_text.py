@@ -30,6 +30,18 @@ def test_articles_win_over_names_of_furniture():
     assert text("<div>A</div><div class='site-header'>B</div><div class='content no-sidebar'>C</div>") == "A\nC"
 
 
+def test_marked_articles_are_compared_too():
+    def page(*sentences):
+        body = "".join(f"<p>{s}</p>" for s in sentences)
+        return page_lines(f"<article><div><a>Politics</a> <a>Share</a></div>{body}<p>See <a>here</a></p><p><a>Own {sentences[0]}</a></p></article>")
+
+    first = page("One", "Two", "Three")
+    assert main_text(first, None) == "Politics Share\nOne\nTwo\nThree\nSee here\nOwn One"
+    assert main_text(first, page("Four", "Two", "Five")) == "One\nTwo\nThree\nSee here\nOwn One"
+    assert main_text(first, page_lines("<nav><div><a>Politics</a> <a>Share</a></div></nav>")) == "One\nTwo\nThree\nSee here\nOwn One"
+    assert main_text(first, page("One", "Two", "Six")) == main_text(first, first) == main_text(first, None)
+
+
 def test_damaged_and_empty_pages():
     assert main_text(page_lines(None), None) == main_text(page_lines(""), None) == main_text(page_lines("<div"), None) == ""
     assert main_text(page_lines("plain <b>text"), None) == "plain text"
