@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 _ISO_TIME_REQUIRED = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
+_WITH_SECONDS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?\z"
 
 _ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
@@ -20,8 +21,8 @@ def parse_iso_timestamp(col: Column | str, require_time: bool = False) -> Column
     optional ``Z`` or ``+-HH:MM``. Text without an offset is UTC whatever the session zone is. Impossible
     calendar values (month 13, 30 February, hour 25) give NULL. Fractions beyond microseconds are truncated.
 
-    The text is validated by one pattern, completed to ``date time+zone`` with plain string functions and
-    cast, so each row costs three regular-expression evaluations.
+    Text with seconds, the usual case, is validated by one pattern and cast. Any other is completed to ``date time+zone``
+    first, which takes several more regular-expression evaluations.
     """
     s = F.col(col) if isinstance(col, str) else col
     pattern = _ISO_TIME_REQUIRED if require_time else _ISO
@@ -33,4 +34,6 @@ def parse_iso_timestamp(col: Column | str, require_time: bool = False) -> Column
         .otherwise(core)
     offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
     parsed = F.concat(completed, offset).try_cast("timestamp")
-    return F.when(s.rlike(pattern), parsed).otherwise(F.lit(None).cast("timestamp"))
+    zoned = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    usual = F.when(zoned, s).otherwise(F.concat(s, F.lit("Z"))).try_cast("timestamp")
+    return F.when(s.rlike(_WITH_SECONDS), usual).when(s.rlike(pattern), parsed).otherwise(F.lit(None).cast("timestamp"))

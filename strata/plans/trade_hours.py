@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import trades
-from strata.operators.tables import write_partitions
+from strata.operators.tables import split_by, write_partitions
 from strata.plans.trades import TAGGED_TRADES
-from strata.session import ensure_utc, read_table, run_dir
+from strata.session import ensure_utc, filtered_joins, read_table, run_dir
 
 HOUR = "arrival_hour"
 MEASURES = ["trade_count", "gross_value", "buy_value", "sell_value"]
@@ -53,6 +53,11 @@ def create_tables(spark: SparkSession, base: str) -> None:
         spark.createDataFrame([], schema).write.mode("append").parquet(f"{base}/{table}")
 
 
+def loaded_ids(before: DataFrame, own: DataFrame) -> DataFrame:
+    """The event ids of ``own`` that are in ``before``, which may be far larger: only the former are hashed, none are sorted."""
+    return before.select("event_id").join(own.select("event_id").hint("shuffle_hash"), "event_id", "left_semi")
+
+
 def _replace(rows: DataFrame, base: str, table: str, *split_by: str) -> int:
     """Write the parts of a table that ``rows`` fill, and count them on the way."""
     seen = Observation()
@@ -78,8 +83,9 @@ def load_hour(spark: SparkSession, landed: DataFrame, base: str, hour: datetime,
     before = stored(spark, base, "silver").where(F.col(HOUR) < start)
     if days_back is not None:
         before = before.where(F.col(HOUR) >= F.lit(hour - timedelta(days=days_back)))
-    new = new.join(before.select("event_id"), "event_id", "left_anti").withColumn("_processed_at", F.current_timestamp())
-    n_silver = _replace(new.select(*trades.SILVER_FIELDS, arrival.alias(HOUR)), base, "silver", HOUR)
+    new = new.join(loaded_ids(before, own), "event_id", "left_anti").withColumn("_processed_at", F.current_timestamp())
+    with filtered_joins(spark):
+        n_silver = _replace(new.select(*trades.SILVER_FIELDS, arrival.alias(HOUR)), base, "silver", HOUR)
     if n_landed != n_errors + valid.get["rows"] or n_silver > valid.get["rows"]:
         raise UnbalancedHourError(f"{hour}: {n_landed} landed, {n_errors} rejected, {valid.get['rows']} valid, {n_silver} new")
     silver = stored(spark, base, "silver").where(F.col(HOUR) == start)
@@ -117,11 +123,13 @@ def load_log(spark: SparkSession, base: str) -> DataFrame:
 def trade_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all trades hour by hour, the last hour twice, and report what each hour brought."""
     ensure_utc(spark)
-    landed, base = read_table(spark, data_dir, "trade_events"), run_dir(spark, "trade_hours")
+    base = run_dir(spark, "trade_hours")
     create_tables(spark, base)
-    hours = sorted(r[0] for r in landed.select(F.date_trunc("hour", "arrived_at")).distinct().collect())
+    landed = read_table(spark, data_dir, "trade_events").withColumn(HOUR, F.date_trunc("hour", "arrived_at"))
+    landed = split_by(landed, HOUR, f"{base}/landed")
+    hours = sorted(r[0] for r in landed.select(HOUR).distinct().collect())
     for hour in [*hours, *hours[-1:]]:
-        load_hour(spark, landed, base, hour)
+        load_hour(spark, landed.where(F.col(HOUR) == F.lit(hour)), base, hour)
     return load_log(spark, base)
 
 

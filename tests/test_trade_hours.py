@@ -3,7 +3,10 @@
 import os
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from strata.operators import trades
+from strata.operators.tables import split_by
 from strata.plans import trade_hours
 from tests.compare import _norm, assert_same
 
@@ -45,3 +48,22 @@ def test_late_trades_restate_their_windows_and_reruns_change_nothing(spark, scra
 
 def test_log_of_all_hours(spark, sf0001):
     assert_same(trade_hours.trade_hourly_load(spark, sf0001), sf0001, trade_hours.TRADE_HOURLY_LOAD_SQL)
+
+
+def test_split_by_lets_several_tasks_read_one_value_alone(spark, scratch):
+    rows = spark.range(20).select("id", (F.col("id") % 2).cast("int").alias("half"))
+    stored = split_by(rows.coalesce(1), "half", f"{scratch}/rows", rows_per_file=5)
+    assert stored.columns == ["id", "half"]
+    one = stored.where("half = 1")
+    assert sorted(r.id for r in one.collect()) == list(range(1, 20, 2))
+    assert len(stored.inputFiles()) == 4
+    assert "PartitionFilters: [isnotnull(half" in one._jdf.queryExecution().toString()
+
+
+def test_ids_loaded_before_are_found_without_sorting_or_broadcasting_them(spark):
+    before = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "event_id string")
+    own = spark.createDataFrame([("b",), ("c",), (None,)], "event_id string")
+    found = trade_hours.loaded_ids(before, own)
+    assert {r.event_id for r in found.collect()} == {"b"}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
