@@ -7,6 +7,7 @@ step is run again from its first one, and running an old date again can't undo w
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -15,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from strata.operators import facts as FX
 from strata.operators import orders as O
+from strata.operators.tables import split_by
 from strata.plans import customers as C
 from strata.plans import orders as P
-from strata.session import run_dir
+from strata.session import filtered_joins, run_dir
 
 _ROW = ", ".join(f"{c} string" for c in O.LANDED_FIELDS)
 #: Stored columns of each table.
@@ -78,7 +80,8 @@ def run_date(spark: SparkSession, base: str, landed: DataFrame, batches: DataFra
     C.apply_batches(spark, batches, f"{base}/dimension", through=str(load_date), check=False)
     dimension = C.stored_dimension(spark, f"{base}/dimension", through=str(load_date))
     changed = stored(spark, base, "silver").where(F.col("_load_date") == F.lit(load_date))
-    n_changes = _replace(FX.fact_changes(changed, dimension), base, "fact", load_date)
+    with filtered_joins(spark):
+        n_changes = _replace(FX.fact_changes(changed, dimension), base, "fact", load_date)
     blank = O.blank_order_id()
     orders = bronze.agg(F.count_distinct(F.when(~blank, F.trim("order_id"))) + F.count_if(blank)).first()[0]
     if orders != n_passing + n_rejected or n_changes != n_passing:
@@ -88,6 +91,7 @@ def run_date(spark: SparkSession, base: str, landed: DataFrame, batches: DataFra
 def run_dates(spark: SparkSession, landed: DataFrame, batches: DataFrame, base: str) -> list[date]:
     """Run every load date in ascending order below ``base``."""
     create_tables(spark, base)
+    landed = split_by(landed, "load_date", f"{base}/_landed/{uuid.uuid4().hex}")
     dates = sorted(r[0] for r in landed.select("load_date").distinct().collect())
     for load_date in dates:
         run_date(spark, base, landed, batches, load_date)

@@ -94,3 +94,12 @@ def test_upsert_rewrites_only_touched_partitions_and_clears_emptied(spark, tmp_p
         replace_rows_by_key(spark, target, batch, "k", "d", str(tmp_path / "s2"))
     got = sorted((r.k, r.v, str(r.d)) for r in spark.read.parquet(target).select("k", "v", "d").collect())
     assert got == [("a", 1, "2024-01-01"), ("b", 3, "2024-01-03")]
+
+
+def test_each_date_reads_its_own_orders_alone(spark, scratch, tables, monkeypatch):
+    given = []
+    monkeypatch.setattr(daily, "run_date", lambda _spark, _base, landed, _batches, day: given.append(landed.where(landed["load_date"] == day)))
+    for _ in range(2):  # a stopped run starts again below the same folder
+        assert daily.run_dates(spark, *tables, scratch) == DATES
+    assert [rows.count() for rows in given] == [5, 3, 1, 3] * 2
+    assert all("PartitionFilters: [isnotnull(load_date" in rows._jdf.queryExecution().toString() for rows in given)
