@@ -23,10 +23,12 @@ def files_needed(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE
 def compact(spark: SparkSession, source: str, path: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the table at ``source`` as few files of about ``target_bytes`` at ``path``; rows unchanged.
 
-    Rows are spread evenly (round-robin) over the output files, so no file is left small or oversized.
+    The rows are cut, in the order in which they are read, into ranges of about equal length, one for each output file.
+    Neighbours stay together, so the files compress as well as those of ``source``, and no row is sorted on the way.
     """
     n = files_needed(spark, source, target_bytes)
-    spark.read.parquet(source).repartition(n).write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(source).withColumn("_position", F.monotonically_increasing_id())
+    rows.repartitionByRange(n, "_position").drop("_position").write.mode("errorifexists").parquet(path)
 
 
 def cluster_by(df: DataFrame, cols: Sequence[str], path: str, target_bytes: int = TARGET_FILE_BYTES) -> None:

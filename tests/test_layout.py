@@ -1,8 +1,8 @@
-"""Z-order clustering: a filter on either column alone reads few files, and rows stay as they are."""
+"""File layouts: compaction keeps neighbours together; after Z-order clustering a filter on either column reads few files."""
 
 import random
 
-from strata.operators.layout import with_file_number, zorder_by
+from strata.operators.layout import compact, files_needed, with_file_number, zorder_by
 from strata.plans.customers import fact_zorder_layout
 
 
@@ -43,3 +43,14 @@ def test_sales_fact(spark, sf001):
     assert {r.file_no for r in found} <= set(range(64))
     assert max(sum(r.file_no == n for r in found) for n in range(64)) <= len(found) / 20
     assert _files_read(found, "customer_key") <= 20 and _files_read(found, "order_date_key") <= 20
+
+
+def test_compaction_keeps_neighbours_together(spark, scratch):
+    spark.range(0, 40_000, 1, 16).selectExpr("id", "sha2(string(id), 256) AS text").write.parquet(f"{scratch}/small")
+    target = files_needed(spark, f"{scratch}/small", 1) // 4 + 1
+    compact(spark, f"{scratch}/small", f"{scratch}/large", target)
+    found = with_file_number(spark, f"{scratch}/large").orderBy("id").collect()
+    assert [r.id for r in found] == list(range(40_000))
+    sizes = [sum(r.file_no == n for r in found) for n in range(4)]
+    assert sum(sizes) == 40_000 and min(sizes) > 5_000
+    assert sum(a.file_no != b.file_no for a, b in zip(found, found[1:])) < 40
